@@ -10,6 +10,7 @@ session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators import fact as fact_ops
 from marketlake.operators import quality
@@ -325,3 +326,55 @@ def approx_delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFram
 def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products above half a percent of all item rows."""
     return approximate.approx_heavy_products(_star(spark, folder))
+
+
+# --- persisted warehouse --------------------------------------------------------------
+
+def _new_warehouse(spark: SparkSession) -> str:
+    from marketlake.session import scratch_dir
+    return scratch_dir(spark, "warehouse")
+
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a new warehouse from the exports; the published fact with natural keys."""
+    from marketlake.plans import warehouse
+    result = warehouse.refresh(spark, read_exports(spark, folder), _new_warehouse(spark))
+    return warehouse.fact_with_natural_keys(result.star)
+
+
+def publish_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage, audit and publish the eight staging tables; rows published per table."""
+    from marketlake.plans import warehouse
+    root = _new_warehouse(spark)
+    warehouse.ensure_layout(spark, root)
+    _, counts = warehouse.publish_staging(spark, read_exports(spark, folder), root)
+    return counts
+
+
+def delete_orders_cascade(spark: SparkSession, folder: str,
+                          cutoff: str = "2022-03-01 00:00:00") -> DataFrame:
+    """Publish staging, then delete orders bought before ``cutoff`` (or never) with children."""
+    from marketlake.plans import warehouse
+    root = _new_warehouse(spark)
+    warehouse.ensure_layout(spark, root)
+    warehouse.publish_staging(spark, read_exports(spark, folder), root)
+    orders = warehouse.read_staging(spark, root).orders
+    ts = F.col("order_purchase_timestamp")
+    doomed = orders.where(ts.isNull() | (ts < F.lit(cutoff).cast("timestamp_ntz")))
+    return warehouse.delete_orders(spark, root, doomed.select("order_id"))
+
+
+def star_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a new warehouse and check the published star's keys and references."""
+    from marketlake.plans import warehouse
+    root = _new_warehouse(spark)
+    warehouse.refresh(spark, read_exports(spark, folder), root)
+    return warehouse.audit_star(warehouse.read_star(spark, root))
+
+
+def dashboard_page_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a new warehouse, then serve one dashboard page from its published snapshot."""
+    from marketlake.plans import dashboard, warehouse
+    root = _new_warehouse(spark)
+    warehouse.refresh(spark, read_exports(spark, folder), root)
+    return dashboard.page_load(warehouse.read_star(spark, root))
