@@ -378,3 +378,41 @@ def dashboard_page_load(spark: SparkSession, folder: str) -> DataFrame:
     root = _new_warehouse(spark)
     warehouse.refresh(spark, read_exports(spark, folder), root)
     return dashboard.page_load(warehouse.read_star(spark, root))
+
+
+# --- landed files --------------------------------------------------------------------
+
+def _ingest_all(spark: SparkSession, folder: str) -> str:
+    from marketlake.plans.ingest import ingest_landed
+    root = _new_warehouse(spark)
+    ingest_landed(spark, spark.read.parquet(f"{folder.rstrip('/')}/landed_files.parquet"), root)
+    return root
+
+
+def ingest_landed_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed file once; the review rows it committed."""
+    from marketlake.plans.ingest import landed_rows
+    return landed_rows(spark, _ingest_all(spark, folder), "order_reviews")
+
+
+def ingest_landed_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed file once; the payment rows it committed."""
+    from marketlake.plans.ingest import landed_rows
+    return landed_rows(spark, _ingest_all(spark, folder), "order_payments")
+
+
+def quarantine_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed file once; the malformed records it set aside."""
+    from marketlake.plans.ingest import quarantined
+    return quarantined(spark, _ingest_all(spark, folder))
+
+
+def stream_dropzone_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the drop zone listing to completion; one summary row per loaded file."""
+    from marketlake.session import scratch_dir
+    from marketlake.streaming.dropzone import dropzone_summary, start_dropzone_stream
+    work = scratch_dir(spark, "dropzone")
+    query = start_dropzone_stream(spark, f"{folder.rstrip('/')}/landed_files.parquet",
+                                  f"{work}/warehouse", f"{work}/checkpoint")
+    query.awaitTermination()
+    return dropzone_summary(spark, f"{work}/warehouse")
