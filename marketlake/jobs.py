@@ -416,3 +416,49 @@ def stream_dropzone_ingest(spark: SparkSession, folder: str) -> DataFrame:
                                   f"{work}/warehouse", f"{work}/checkpoint")
     query.awaitTermination()
     return dropzone_summary(spark, f"{work}/warehouse")
+
+
+# --- streams -----------------------------------------------------------------------------
+
+def _export_file(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def stream_dedup_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the items export into a clean table without exact repeats."""
+    from marketlake.session import scratch_dir
+    from marketlake.streaming import streams
+    work = scratch_dir(spark, "dedup_items")
+    streams.start_dedup_items(spark, _export_file(folder, "order_items"), f"{work}/items",
+                              f"{work}/checkpoint").awaitTermination()
+    return streams.deduplicated_items(spark, f"{work}/items")
+
+
+def stream_hourly_order_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the orders export into running hourly order counts."""
+    from marketlake.session import scratch_dir
+    from marketlake.streaming import streams
+    work = scratch_dir(spark, "hourly_intake")
+    streams.start_hourly_intake(spark, _export_file(folder, "market_orders"), f"{work}/out",
+                                f"{work}/checkpoint").awaitTermination()
+    return streams.hourly_intake(spark, f"{work}/out")
+
+
+def stream_review_daily_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the reviews export into daily review counts and average scores."""
+    from marketlake.session import scratch_dir
+    from marketlake.streaming import streams
+    work = scratch_dir(spark, "review_scores")
+    streams.start_review_daily_scores(spark, _export_file(folder, "order_reviews"),
+                                      f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return streams.review_daily_scores(spark, f"{work}/out")
+
+
+def upsert_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the orders export into a current-orders table merged by order id."""
+    from marketlake.session import scratch_dir
+    from marketlake.streaming import streams
+    work = scratch_dir(spark, "orders_upsert")
+    streams.start_orders_upsert(spark, _export_file(folder, "market_orders"), f"{work}/out",
+                                f"{work}/checkpoint").awaitTermination()
+    return streams.current_orders(spark, f"{work}/out")
