@@ -462,3 +462,23 @@ def upsert_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
     streams.start_orders_upsert(spark, _export_file(folder, "market_orders"), f"{work}/out",
                                 f"{work}/checkpoint").awaitTermination()
     return streams.current_orders(spark, f"{work}/out")
+
+
+# --- learning jobs ---------------------------------------------------------------------
+
+def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each open order arrives after its estimate."""
+    from marketlake.plans import models
+    return models.late_delivery_classifier(_star(spark, folder)).scored
+
+
+def review_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted review score of each order without a review."""
+    from marketlake.plans import models
+    return models.review_score_model(_star(spark, folder)).scored
+
+
+def daily_gmv_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily GMV forecast for the 28 days after the last sale."""
+    from marketlake.plans import models
+    return models.daily_gmv_forecast(_star(spark, folder)).scored

@@ -67,3 +67,17 @@ def read_csv_export(spark: SparkSession, path: str, table: str,
 def read_csv_exports(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
     """Every CSV export in ``paths`` (raw table name to file or folder)."""
     return {table: read_csv_export(spark, path, table) for table, path in paths.items()}
+
+
+def load_raw_exports(spark: SparkSession, paths: dict[str, str], root: str) -> DataFrame:
+    """Append CSV exports to the raw tables under ``root``; rows loaded per table.
+
+    Repeats and orphans are kept as landed.  Returns one row per table with
+    its row count after the load, read back from what was written.
+    """
+    counts = []
+    for table, path in paths.items():
+        target = f"{root.rstrip('/')}/raw/{table}"
+        read_csv_export(spark, path, table).write.mode("append").parquet(target)
+        counts.append((table, spark.read.schema(RAW_SCHEMAS[table]).parquet(target).count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
