@@ -2,18 +2,16 @@
 
 This is the read path used by reports over an export folder: staging, the six
 dimensions (starting empty) and the fact.  The persisted warehouse refresh in
-:mod:`marketlake.plans.warehouse` uses the same functions but writes each
-layer.  Within a session the star of a folder is built once and kept in
-Spark's cache (memory, spilling to disk), so a page of reports does not
-rebuild the pipeline per report; lost cache blocks are recomputed from
-lineage.
+:mod:`marketlake.plans.warehouse` adds audits, manifests and insert-only
+appends on top of the same functions.  Within a session the star of a folder
+is built once and stored as Parquet, so a page of reports does not rebuild
+the pipeline per report.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.dimensions import (
@@ -59,34 +57,72 @@ def build_star(raw: dict[str, DataFrame]) -> Star:
     return Star(fact=fact, dims=dims, staging=staging)
 
 
-def _persisted(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def stage_and_store(spark: SparkSession, raw: dict[str, DataFrame],
+                    folder: str) -> tuple[Staging, dict[str, str]]:
+    """Build the eight staging tables and write each under ``folder``, parents first.
+
+    Each child is checked against its parents as written, so no table is
+    computed twice, and each returned table is a short Parquet scan.
+    """
+    from marketlake.operators import staging as st
+    paths: dict[str, str] = {}
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        paths[name] = f"{folder}/{name}"
+        df.write.mode("overwrite").parquet(paths[name])
+        return spark.read.parquet(paths[name])
+
+    customers = stored("customers", st.stage_customers(raw["customers"]))
+    sellers = stored("sellers", st.stage_sellers(raw["sellers"]))
+    products = stored("products", st.stage_products(raw["products"]))
+    translation = stored("category_translation",
+                         st.stage_category_translation(raw["category_translation"]))
+    orders = stored("orders", st.stage_orders(raw["orders"], customers))
+    staging = Staging(
+        category_translation=translation, customers=customers, sellers=sellers,
+        products=products, orders=orders,
+        order_items=stored("order_items", st.stage_order_items(raw["order_items"], orders,
+                                                              products, sellers)),
+        order_payments=stored("order_payments", st.stage_order_payments(raw["order_payments"],
+                                                                       orders)),
+        order_reviews=stored("order_reviews", st.stage_order_reviews(raw["order_reviews"],
+                                                                    orders)))
+    return staging, paths
+
+
+def materialize(spark: SparkSession, raw: dict[str, DataFrame], folder: str) -> Star:
+    """Build the star, writing every table to Parquet under ``folder``; return the stored star."""
+    staging, _ = stage_and_store(spark, raw, f"{folder}/staging")
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    dims = Dimensions(**{name: stored(name, df)
+                         for name, df in dimensions_from_staging(staging).tables().items()})
+    fact = stored("fact_sales", fact_sales(staging.orders, staging.order_items,
+                                           staging.order_payments, staging.order_reviews, dims))
+    return Star(fact=fact, dims=dims, staging=staging)
 
 
 _CACHE: dict[tuple[int, str], tuple[object, Star]] = {}
 
 
 def cached_star(spark: SparkSession, folder: str) -> Star:
-    """The star of an export folder, built once per session and kept in Spark's cache.
+    """The star of an export folder, built once per session and stored as Parquet.
 
-    Staging tables and dimensions are persisted because several reports and
-    the fact itself read them; the fact is persisted because every report
-    does.
+    The tables are written below the session's ``spark.checkpoint.dir``
+    (shared storage on a cluster), so reports read short Parquet scans and a
+    lost executor never sends them back to the raw exports.
     """
+    from marketlake.session import scratch_dir
     key = (id(spark.sparkContext), folder.rstrip("/"))
     entry = _CACHE.get(key)
     if entry is not None and entry[0] is spark.sparkContext:
         return entry[1]
-    star = build_star(read_exports(spark, folder))
-    staging = Staging(**{k: _persisted(v) for k, v in star.staging.tables().items()})
-    dims = Dimensions(**{k: _persisted(v) for k, v in dimensions_from_staging(staging).tables().items()})
-    fact = _persisted(fact_sales(staging.orders, staging.order_items, staging.order_payments,
-                                 staging.order_reviews, dims))
-    star = Star(fact=fact, dims=dims, staging=staging)
+    star = materialize(spark, read_exports(spark, folder), scratch_dir(spark, "star"))
     _CACHE[key] = (spark.sparkContext, star)
     return star
-
-
 def cached_staging(spark: SparkSession, folder: str) -> Staging:
     """The persisted staging tables of an export folder (see :func:`cached_star`)."""
     return cached_star(spark, folder).staging

@@ -31,9 +31,9 @@ from pyspark.errors import AnalysisException
 from marketlake.operators import dimensions as dims_ops
 from marketlake.operators.fact import Dimensions, fact_sales
 from marketlake.operators.quality import staging_audit, star_audit
-from marketlake.operators.staging import Staging, stage_all
+from marketlake.operators.staging import Staging
 from marketlake.plans.reports import register_views
-from marketlake.plans.star import Star
+from marketlake.plans.star import Star, stage_and_store
 from marketlake.schemas import RAW_SCHEMAS, STAGING_TABLES, STAR_SCHEMAS
 
 MANIFEST_SCHEMA = T.StructType([
@@ -126,6 +126,16 @@ def _written(spark: SparkSession, tables: dict[str, DataFrame], folder: str) ->
     return paths
 
 
+def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables in one job (one small row per table to the driver)."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n")
+             for t, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["t"]: int(r["n"]) for r in union.collect()}
+
+
 def _violations(audit: DataFrame) -> list[tuple]:
     """Failed checks only; the audit has one row per check, a bounded handful."""
     return [tuple(r) for r in audit.where(F.col("violations") > 0).collect()]
@@ -140,7 +150,9 @@ def publish_staging(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     Returns the run id and one row per table with the published row count.
     Raises :class:`AuditFailed` (publishing nothing) if any check fails.
     """
-    return publish_staging_tables(spark, stage_all(raw).tables(), root, run_id)
+    run_id = run_id or new_run_id()
+    _, paths = stage_and_store(spark, raw, f"{root}/staging/runs/{run_id}")
+    return _audit_and_publish(spark, root, run_id, paths)
 
 
 def publish_staging_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
@@ -154,6 +166,11 @@ def publish_staging_tables(spark: SparkSession, tables: dict[str, DataFrame], ro
     run_id = run_id or new_run_id()
     paths = _written(spark, tables, f"{root}/staging/runs/{run_id}")
     paths.update(reuse or {})
+    return _audit_and_publish(spark, root, run_id, paths)
+
+
+def _audit_and_publish(spark: SparkSession, root: str, run_id: str,
+                       paths: dict[str, str]) -> tuple[str, DataFrame]:
     stored = {t: spark.read.parquet(p) for t, p in paths.items()}
     missing = [t for t in STAGING_TABLES if t not in stored]
     if missing:
@@ -161,7 +178,7 @@ def publish_staging_tables(spark: SparkSession, tables: dict[str, DataFrame], ro
     bad = _violations(staging_audit(stored))
     if bad:
         raise AuditFailed(bad)
-    counts = {t: stored[t].count() for t in STAGING_TABLES}
+    counts = row_counts({t: stored[t] for t in STAGING_TABLES})
     _publish(spark, root, "staging", run_id, {t: paths[t] for t in STAGING_TABLES}, counts)
     result = spark.createDataFrame([(t, counts[t]) for t in STAGING_TABLES],
                                    "table_name string, row_count bigint")
