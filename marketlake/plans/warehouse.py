@@ -327,3 +327,39 @@ def compare_dimension_runs(spark: SparkSession, first: dict[str, DataFrame],
         "customer_id", "customer_city_run1", "customer_city_run2",
         F.when(F.col("sk1").isNull(), F.lit(None).cast("boolean"))
         .otherwise(F.col("sk1") == F.col("sk2")).alias("same_key"))
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def register_catalog(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Expose the warehouse to SQL: databases ``raw``, ``stg`` and ``dm`` (with ``prefix``).
+
+    Raw tables and dimensions are catalog tables over their folders (created
+    if absent, so this is safe to repeat); staging tables and the fact point
+    at the current published run, re-resolved on each call.
+    """
+    ensure_layout(spark, root)
+    raw_db, stg_db, dm_db = f"{prefix}raw", f"{prefix}stg", f"{prefix}dm"
+    for db in (raw_db, stg_db, dm_db):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    names = []
+    for table, schema in RAW_SCHEMAS.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {raw_db}.{table} ({_ddl(schema)}) "
+                  f"USING parquet LOCATION '{root}/raw/{table}'")
+        names.append(f"{raw_db}.{table}")
+    for dim in DIMENSIONS:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {dm_db}.{dim} ({_ddl(STAR_SCHEMAS[dim])}) "
+                  f"USING parquet LOCATION '{root}/mart/{dim}'")
+        names.append(f"{dm_db}.{dim}")
+    published = {}
+    if current_run(spark, root, "staging") is not None:
+        published.update({(stg_db, t): df for t, df in current_tables(spark, root, "staging").items()})
+    if current_run(spark, root, "mart") is not None:
+        published.update({(dm_db, t): df for t, df in current_tables(spark, root, "mart").items()})
+    for (db, table), df in published.items():
+        view = f"{db}_{table}"
+        df.createOrReplaceTempView(view)
+        names.append(view)
+    return names
