@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.measures import date_id
+from marketlake.operators.joins import small_side
 from marketlake.operators.keys import assign_keys, new_members
 
 # English abbreviations of month and weekday names, as the calendar shows them.
@@ -77,7 +78,7 @@ def dim_product(products: DataFrame, translation: DataFrame,
         F.col("product_category_name_english").alias("category_english"))
     incoming = (products.select("product_id",
                                 F.col("product_category_name").alias("category_name"))
-                .join(names, on="category_name", how="left")
+                .join(small_side(names), on="category_name", how="left")
                 .select("product_id", "category_name", "category_english"))
     return assign_keys(new_members(incoming, existing, "product_id"), "product_id",
                        "product_sk", existing)

@@ -4,9 +4,11 @@ Order-level values (the last payment and the latest review) are reduced to
 one row per order first and then repeated on each of the order's items.  The
 order-level inputs are joined on ``order_id`` while they share that
 partitioning; items arrive already partitioned by ``order_id`` from staging.
-Seller and product keys are joined last; a seller holding a large share of the
-items is split by adaptive skew-join handling or broadcast when its dimension
-is small at run time.
+The status and payment-type lookups are broadcast behind a size check, so
+the orders are never shuffled by a status (most orders share one) and keep
+their ``order_id`` partitioning.  Seller and product keys are joined last; a
+seller holding a large share of the items is split by adaptive skew-join
+handling, or its dimension is broadcast when its stored size is small.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.measures import date_id
+from marketlake.operators.joins import small_side
 
 
 def last_payment(payments: DataFrame) -> DataFrame:
@@ -64,9 +67,9 @@ def fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews
     order_level = (
         purchased
         .join(dims.dim_customer.select("customer_id", "customer_sk"), "customer_id", "inner")
-        .join(dims.dim_order_status, "order_status", "left")
+        .join(small_side(dims.dim_order_status), "order_status", "left")
         .join(pay, "order_id", "left")
-        .join(dims.dim_payment_type, "payment_type", "left")
+        .join(small_side(dims.dim_payment_type), "payment_type", "left")
         .join(rev, "order_id", "left"))
     rows = (items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
                          "freight_value")
@@ -87,4 +90,4 @@ def fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews
 
 def with_order_status(fact: DataFrame, dim_order_status: DataFrame) -> DataFrame:
     """Fact rows with their status text; rows without a status key keep NULL."""
-    return fact.join(dim_order_status, "order_status_sk", "left")
+    return fact.join(small_side(dim_order_status), "order_status_sk", "left")

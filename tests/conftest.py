@@ -9,7 +9,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from marketlake.session import build_session  # noqa: E402
+
+def build_session(*args, **kwargs):
+    from marketlake.session import build_session as build
+    return build(*args, **kwargs)
+
 
 DATA = Path(os.environ["TEST_DATA_DIR"])
 EXPORT_TABLES = ["customers", "sellers", "products", "category_translation", "market_orders",
