@@ -38,6 +38,13 @@ def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
             .select(_key_text(key).alias("key_value"), "row_count", "distinct_rows"))
 
 
+def repeated_keys(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row: how many non-NULL key values are held by more than one row."""
+    rows = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
+    return (rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+            .agg(F.count(F.lit(1)).alias("violations")))
+
+
 def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per column: NULL rows and all rows of ``df`` (one pass over the table)."""
     counts = df.agg(F.count(F.lit(1)).alias("total_rows"),
@@ -93,7 +100,7 @@ def staging_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """
     checks = []
     for t, key in PRIMARY_KEYS.items():
-        checks.append(duplicate_keys(tables[t], key).agg(F.count(F.lit(1)).alias("violations"))
+        checks.append(repeated_keys(tables[t], key)
                       .select(F.lit("duplicate").alias("check_kind"), F.lit(t).alias("table_name"),
                               F.lit(",".join(key)).alias("column_name"), "violations"))
     for t, cols in NOT_NULL.items():
@@ -137,8 +144,7 @@ def star_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Violation counts of the star schema's unique keys, NOT NULL columns and foreign keys."""
     checks = []
     for t, key in STAR_UNIQUE:
-        checks.append(duplicate_keys(tables[t].select(*key), key)
-                      .agg(F.count(F.lit(1)).alias("violations"))
+        checks.append(repeated_keys(tables[t], key)
                       .select(F.lit("duplicate").alias("check_kind"), F.lit(t).alias("table_name"),
                               F.lit(",".join(key)).alias("column_name"), "violations"))
     checks.append(null_counts(tables["fact_sales"], FACT_NOT_NULL).select(

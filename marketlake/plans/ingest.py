@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from marketlake.plans.concurrent import run_together
 from marketlake.plans.warehouse import new_run_id
 from marketlake.schemas import RAW_SCHEMAS
 from marketlake.sources import landed as L
@@ -97,18 +98,21 @@ def ingest_landed(spark: SparkSession, landed: DataFrame, root: str,
     L.records(files).write.mode("overwrite").parquet(records_path)
     recs = spark.read.parquet(records_path)
 
-    counts = []
-    bad = []
-    for table in L.LANDED_TARGETS:
-        typed = L.typed_records(recs, table)
-        L.good_rows(typed, table).write.mode("overwrite").parquet(
-            f"{root}/raw/landed/{table}/{part}")
-        bad.append(L.bad_rows(typed))
-        counts.append(typed.groupBy("file_name").agg(
-            F.count_if("ok").alias("good_rows"), F.count_if(~F.col("ok")).alias("bad_rows")))
-    bad[0].unionByName(bad[1]).write.mode("overwrite").parquet(f"{root}/quarantine/{part}")
-    files.select("file_id", "file_name", "target_table", "landed_at", "content") \
-        .write.mode("overwrite").parquet(f"{root}/archive/{part}")
+    typed = {table: L.typed_records(recs, table) for table in L.LANDED_TARGETS}
+    writes = {
+        table: (lambda t=table: L.good_rows(typed[t], t).write.mode("overwrite").parquet(
+            f"{root}/raw/landed/{t}/{part}"))
+        for table in L.LANDED_TARGETS}
+    bad = [L.bad_rows(typed[t]) for t in L.LANDED_TARGETS]
+    writes["quarantine"] = lambda: bad[0].unionByName(bad[1]).write.mode("overwrite").parquet(
+        f"{root}/quarantine/{part}")
+    writes["archive"] = lambda: files.select(
+        "file_id", "file_name", "target_table", "landed_at", "content").write.mode(
+        "overwrite").parquet(f"{root}/archive/{part}")
+    run_together(writes)
+    counts = [typed[t].groupBy("file_name").agg(
+        F.count_if("ok").alias("good_rows"), F.count_if(~F.col("ok")).alias("bad_rows"))
+        for t in L.LANDED_TARGETS]
 
     per_file = counts[0].unionByName(counts[1])
     entries = (files.select("file_name", "target_table", "landed_at")

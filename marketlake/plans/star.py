@@ -65,28 +65,34 @@ def stage_and_store(spark: SparkSession, raw: dict[str, DataFrame],
     computed twice, and each returned table is a short Parquet scan.
     """
     from marketlake.operators import staging as st
-    paths: dict[str, str] = {}
-
-    def stored(name: str, df: DataFrame) -> DataFrame:
-        paths[name] = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
-        return spark.read.parquet(paths[name])
-
-    customers = stored("customers", st.stage_customers(raw["customers"]))
-    sellers = stored("sellers", st.stage_sellers(raw["sellers"]))
-    products = stored("products", st.stage_products(raw["products"]))
-    translation = stored("category_translation",
-                         st.stage_category_translation(raw["category_translation"]))
-    orders = stored("orders", st.stage_orders(raw["orders"], customers))
-    staging = Staging(
-        category_translation=translation, customers=customers, sellers=sellers,
-        products=products, orders=orders,
-        order_items=stored("order_items", st.stage_order_items(raw["order_items"], orders,
-                                                              products, sellers)),
-        order_payments=stored("order_payments", st.stage_order_payments(raw["order_payments"],
-                                                                       orders)),
-        order_reviews=stored("order_reviews", st.stage_order_reviews(raw["order_reviews"],
-                                                                    orders)))
+    from marketlake.plans.concurrent import run_together
+    paths = {t: f"{folder}/{t}" for t in (
+        "category_translation", "customers", "sellers", "products", "orders", "order_items",
+        "order_payments", "order_reviews")}
+
+    def writer(name: str, build):
+        def write() -> DataFrame:
+            build().write.mode("overwrite").parquet(paths[name])
+            return spark.read.parquet(paths[name])
+        return write
+
+    parents = run_together({
+        "customers": writer("customers", lambda: st.stage_customers(raw["customers"])),
+        "sellers": writer("sellers", lambda: st.stage_sellers(raw["sellers"])),
+        "products": writer("products", lambda: st.stage_products(raw["products"])),
+        "category_translation": writer("category_translation", lambda: (
+            st.stage_category_translation(raw["category_translation"]))),
+    })
+    orders = writer("orders", lambda: st.stage_orders(raw["orders"], parents["customers"]))()
+    children = run_together({
+        "order_items": writer("order_items", lambda: st.stage_order_items(
+            raw["order_items"], orders, parents["products"], parents["sellers"])),
+        "order_payments": writer("order_payments", lambda: st.stage_order_payments(
+            raw["order_payments"], orders)),
+        "order_reviews": writer("order_reviews", lambda: st.stage_order_reviews(
+            raw["order_reviews"], orders)),
+    })
+    staging = Staging(orders=orders, **parents, **children)
     return staging, paths
 
 
@@ -98,8 +104,10 @@ def materialize(spark: SparkSession, raw: dict[str, DataFrame], folder: str) ->
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    dims = Dimensions(**{name: stored(name, df)
-                         for name, df in dimensions_from_staging(staging).tables().items()})
+    from marketlake.plans.concurrent import run_together
+    dims = Dimensions(**run_together({
+        name: (lambda name=name, df=df: stored(name, df))
+        for name, df in dimensions_from_staging(staging).tables().items()}))
     fact = stored("fact_sales", fact_sales(staging.orders, staging.order_items,
                                            staging.order_payments, staging.order_reviews, dims))
     return Star(fact=fact, dims=dims, staging=staging)

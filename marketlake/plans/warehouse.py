@@ -32,6 +32,7 @@ from marketlake.operators import dimensions as dims_ops
 from marketlake.operators.fact import Dimensions, fact_sales
 from marketlake.operators.quality import staging_audit, star_audit
 from marketlake.operators.staging import Staging
+from marketlake.plans.concurrent import run_together
 from marketlake.plans.reports import register_views
 from marketlake.plans.star import Star, stage_and_store
 from marketlake.schemas import RAW_SCHEMAS, STAGING_TABLES, STAR_SCHEMAS
@@ -75,11 +76,14 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
 
 def ensure_layout(spark: SparkSession, root: str) -> None:
     """Create the raw tables and dimensions as empty tables if absent; safe to repeat."""
-    for table, schema in RAW_SCHEMAS.items():
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{root}/raw/{table}")
-    for dim in DIMENSIONS:
-        spark.createDataFrame([], STAR_SCHEMAS[dim]).write.mode("ignore").parquet(
-            f"{root}/mart/{dim}")
+    targets = {f"raw/{t}": schema for t, schema in RAW_SCHEMAS.items()}
+    targets.update({f"mart/{d}": STAR_SCHEMAS[d] for d in DIMENSIONS})
+
+    def create(path: str, schema: T.StructType):
+        return lambda: spark.createDataFrame([], schema).write.mode("ignore").parquet(
+            f"{root}/{path}")
+
+    run_together({path: create(path, schema) for path, schema in targets.items()})
 
 
 # --- manifests ----------------------------------------------------------------
@@ -241,9 +245,11 @@ def load_dimensions(spark: SparkSession, staging: Staging, root: str) -> Dimensi
         "dim_payment_type": dims_ops.dim_payment_type(staging.order_payments,
                                                       existing.dim_payment_type),
     }
-    for name, df in new.items():
-        df.select(*STAR_SCHEMAS[name].fieldNames()).write.mode("append").parquet(
+    def append(name: str, df: DataFrame):
+        return lambda: df.select(*STAR_SCHEMAS[name].fieldNames()).write.mode("append").parquet(
             f"{root}/mart/{name}")
+
+    run_together({name: append(name, df) for name, df in new.items()})
     return read_dimensions(spark, root)
 
 
