@@ -47,40 +47,56 @@ def deduplicated_items(spark: SparkSession, sink: str) -> DataFrame:
 
 # --- hourly order intake -----------------------------------------------------------
 
+class QueryGroup:
+    """Streaming queries started together over one source, waited on and stopped together."""
+
+    def __init__(self, queries: list):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        for query in self.queries:
+            query.awaitTermination()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
 def start_hourly_intake(spark: SparkSession, source: str, out: str, checkpoint: str,
                         files_per_batch: int | None = None, available_now: bool = True):
     """Maintain rows and distinct orders per purchase hour as order rows arrive.
 
-    The state is a row count per (hour, order id).  Each batch writes the
-    pairs it changed to a pair changelog, then recomputes the hourly rows of
-    only the hours it touched and writes them to the hourly changelog.
+    Two stateful queries read the same export: one removes repeated
+    (hour, order id) pairs and counts the rest per hour, the other counts all
+    rows per hour.  Each batch writes only the hours it changed, so a batch
+    costs in proportion to its own size, not to the history.
     """
-    orders = stream_parquet(spark, source, RAW_SCHEMAS["orders"], files_per_batch)
-    pairs = (orders.where(F.col("order_id").isNotNull()
-                          & F.col("order_purchase_timestamp").isNotNull())
-             .select(hour_label("order_purchase_timestamp").alias("label"), "order_id")
-             .groupBy("label", "order_id").agg(F.count(F.lit(1)).alias("rows")))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/pairs", batch_id)
-        session = batch.sparkSession
-        all_pairs = latest(read_changelog(session, f"{out}/pairs"), ["label", "order_id"])
-        touched = session.read.parquet(f"{out}/pairs/batch_id={batch_id}").select("label").distinct()
-        hourly = (all_pairs.join(touched, "label", "left_semi").groupBy("label")
-                  .agg(F.count(F.lit(1)).alias("orders"), F.sum("rows").alias("raw_rows")))
-        write_batch(hourly, f"{out}/hourly", batch_id)
-
-    writer = (pairs.writeStream.outputMode("update").foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    def hours():
+        orders = stream_parquet(spark, source, RAW_SCHEMAS["orders"], files_per_batch)
+        return (orders.where(F.col("order_id").isNotNull()
+                             & F.col("order_purchase_timestamp").isNotNull())
+                .select(hour_label("order_purchase_timestamp").alias("label"), "order_id"))
+
+    distinct_orders = (hours().dropDuplicates(["label", "order_id"]).groupBy("label")
+                       .agg(F.count(F.lit(1)).alias("orders")))
+    all_rows = hours().groupBy("label").agg(F.count(F.lit(1)).alias("raw_rows"))
+    started = []
+    for name, frame in (("orders", distinct_orders), ("rows", all_rows)):
+        writer = (frame.writeStream.outputMode("update")
+                  .foreachBatch(lambda batch, batch_id, name=name:
+                                write_batch(batch, f"{out}/{name}", batch_id))
+                  .option("checkpointLocation", f"{checkpoint}/{name}"))
+        started.append(_run(writer, available_now))
+    return QueryGroup(started)
 
 
 def hourly_intake(spark: SparkSession, out: str) -> DataFrame:
     """Current rows and distinct orders per purchase hour."""
-    changes = read_changelog(spark, f"{out}/hourly")
-    if changes is None:
+    orders = read_changelog(spark, f"{out}/orders")
+    rows = read_changelog(spark, f"{out}/rows")
+    if orders is None or rows is None:
         return spark.createDataFrame([], "label string, orders bigint, raw_rows bigint")
-    return latest(changes, ["label"]).select(
+    return latest(orders, ["label"]).join(latest(rows, ["label"]), "label").select(
         "label", F.col("orders").cast("long"), F.col("raw_rows").cast("long"))
 
 
