@@ -16,6 +16,7 @@ from marketlake.operators import fact as fact_ops
 from marketlake.operators import quality
 from marketlake.plans import analytics, approximate, reports
 from marketlake.plans.star import cached_staging, cached_star
+from marketlake.session import new_warehouse_root
 from marketlake.sources.exports import read_exports
 
 
@@ -313,6 +314,16 @@ def category_monthly_rank(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.category_monthly_rank(_star(spark, folder))
 
 
+def untranslated_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories sold without an English name."""
+    return analytics.untranslated_categories(_star(spark, folder))
+
+
+def seller_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's share of every month's GMV."""
+    return analytics.seller_monthly_share(_star(spark, folder))
+
+
 def approx_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct people per month."""
     return approximate.approx_customers_by_month(_star(spark, folder))
@@ -330,22 +341,17 @@ def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- persisted warehouse --------------------------------------------------------------
 
-def _new_warehouse(spark: SparkSession) -> str:
-    from marketlake.session import scratch_dir
-    return scratch_dir(spark, "warehouse")
-
-
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a new warehouse from the exports; the published fact with natural keys."""
     from marketlake.plans import warehouse
-    result = warehouse.refresh(spark, read_exports(spark, folder), _new_warehouse(spark))
+    result = warehouse.refresh(spark, read_exports(spark, folder), new_warehouse_root(spark))
     return warehouse.fact_with_natural_keys(result.star)
 
 
 def publish_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Stage, audit and publish the eight staging tables; rows published per table."""
     from marketlake.plans import warehouse
-    root = _new_warehouse(spark)
+    root = new_warehouse_root(spark)
     warehouse.ensure_layout(spark, root)
     _, counts = warehouse.publish_staging(spark, read_exports(spark, folder), root)
     return counts
@@ -355,7 +361,7 @@ def delete_orders_cascade(spark: SparkSession, folder: str,
                           cutoff: str = "2022-03-01 00:00:00") -> DataFrame:
     """Publish staging, then delete orders bought before ``cutoff`` (or never) with children."""
     from marketlake.plans import warehouse
-    root = _new_warehouse(spark)
+    root = new_warehouse_root(spark)
     warehouse.ensure_layout(spark, root)
     warehouse.publish_staging(spark, read_exports(spark, folder), root)
     orders = warehouse.read_staging(spark, root).orders
@@ -367,7 +373,7 @@ def delete_orders_cascade(spark: SparkSession, folder: str,
 def star_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a new warehouse and check the published star's keys and references."""
     from marketlake.plans import warehouse
-    root = _new_warehouse(spark)
+    root = new_warehouse_root(spark)
     warehouse.refresh(spark, read_exports(spark, folder), root)
     return warehouse.audit_star(warehouse.read_star(spark, root))
 
@@ -375,7 +381,7 @@ def star_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_page_load(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a new warehouse, then serve one dashboard page from its published snapshot."""
     from marketlake.plans import dashboard, warehouse
-    root = _new_warehouse(spark)
+    root = new_warehouse_root(spark)
     warehouse.refresh(spark, read_exports(spark, folder), root)
     return dashboard.page_load(warehouse.read_star(spark, root))
 
@@ -384,7 +390,7 @@ def dashboard_page_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingest_all(spark: SparkSession, folder: str) -> str:
     from marketlake.plans.ingest import ingest_landed
-    root = _new_warehouse(spark)
+    root = new_warehouse_root(spark)
     ingest_landed(spark, spark.read.parquet(f"{folder.rstrip('/')}/landed_files.parquet"), root)
     return root
 

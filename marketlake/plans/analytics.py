@@ -224,3 +224,29 @@ def category_monthly_rank(star) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("month").orderBy(
         F.col("gmv_brl").desc(), F.col("category").asc()))
     return per.withColumn("gmv_rank", rank.cast("int")).orderBy("month", "gmv_rank")
+
+
+def untranslated_categories(star) -> DataFrame:
+    """Categories sold without an English name: item rows, orders and GMV, to plan translations."""
+    products = star.dim_product.where(F.col("category_name").isNotNull()
+                                      & F.col("category_english").isNull())
+    rows = star.fact.join(products.select("product_sk", "category_name"), "product_sk")
+    return rows.groupBy("category_name").agg(
+        F.count(F.lit(1)).alias("items"), F.countDistinct("order_id").alias("orders"),
+        sum_money(gmv_line(), 18).alias("gmv_brl"))
+
+
+def seller_monthly_share(star) -> DataFrame:
+    """Each seller's GMV per purchase month and its percentage of that month's GMV.
+
+    Month totals are one row per calendar month, a table bounded by the
+    calendar, joined back as a broadcast.
+    """
+    per = (star.fact.groupBy(month_start("order_purchase_ts").alias("month"), "seller_sk")
+           .agg(sum_money(gmv_line(), 18).alias("gmv_brl")))
+    totals = per.groupBy("month").agg(F.sum("gmv_brl").alias("__total"))
+    sellers = star.dim_seller.select("seller_sk", "seller_id")
+    return per.join(sellers, "seller_sk").join(F.broadcast(totals), "month").select(
+        "month", "seller_id", "gmv_brl",
+        ratio(F.col("gmv_brl") * 100, F.col("__total"), 2, num_scale=2, den_scale=2,
+              precision=10).alias("share_pct"))

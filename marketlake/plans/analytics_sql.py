@@ -112,6 +112,19 @@ SELECT month, category, gmv_brl,
        CAST(row_number() OVER (PARTITION BY month ORDER BY gmv_brl DESC, category ASC) AS INTEGER) AS gmv_rank
 FROM per ORDER BY month, gmv_rank""")
 
+UNTRANSLATED_CATEGORIES_SQL = with_star(f"""
+SELECT category_name, COUNT(*) AS items, COUNT(DISTINCT order_id) AS orders,
+       CAST({_GMV} AS DECIMAL(18, 2)) AS gmv_brl
+FROM fact WHERE category_name IS NOT NULL AND category_english IS NULL GROUP BY 1""")
+
+SELLER_MONTHLY_SHARE_SQL = with_star(f"""
+, per AS (SELECT {_MONTH.format(c='order_purchase_ts')} AS month, seller_id,
+                 CAST({_GMV} AS DECIMAL(18, 2)) AS gmv_brl FROM fact GROUP BY 1, 2),
+tot AS (SELECT month, SUM(gmv_brl) AS total FROM per GROUP BY 1)
+SELECT month, seller_id, gmv_brl,
+       {half_up('100 * gmv_brl', 'total', 2, 10, lift=2)} AS share_pct
+FROM per JOIN tot USING (month)""")
+
 ANALYTICS_SQL = {
     "customer_purchase_history": CUSTOMER_PURCHASE_HISTORY_SQL,
     "monthly_cohort_retention": MONTHLY_COHORT_RETENTION_SQL,
@@ -126,4 +139,6 @@ ANALYTICS_SQL = {
     "top_sellers_by_gmv": TOP_SELLERS_BY_GMV_SQL,
     "state_category_gmv": STATE_CATEGORY_GMV_SQL,
     "category_monthly_rank": CATEGORY_MONTHLY_RANK_SQL,
+    "untranslated_categories": UNTRANSLATED_CATEGORIES_SQL,
+    "seller_monthly_share": SELLER_MONTHLY_SHARE_SQL,
 }

@@ -56,15 +56,11 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/marketlake/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by local tools."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def new_warehouse_root(spark: SparkSession) -> str:
+    """A new warehouse folder under the checkpoint root."""
+    return scratch_dir(spark, "warehouse")
 
 
-__all__ = ["build_session", "checkpoint_root", "scratch_dir", "local_path",
+__all__ = ["build_session", "checkpoint_root", "scratch_dir", "new_warehouse_root",
            "RECOMMENDED_CONF"]
 
