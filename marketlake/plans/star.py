@@ -115,22 +115,96 @@ def materialize(spark: SparkSession, raw: dict[str, DataFrame], folder: str) ->
 
 _CACHE: dict[tuple[int, str], tuple[object, Star]] = {}
 
+STAR_TABLES = ["category_translation", "customers", "sellers", "products", "orders",
+               "order_items", "order_payments", "order_reviews"]
+
+
+def export_fingerprint(spark: SparkSession, folder: str) -> str:
+    """A digest of the export files' paths, sizes and modification times.
+
+    The binary-file source without its ``content`` column yields one row per
+    file from the listing alone, so no export data is read.
+    """
+    import hashlib
+    from pyspark.sql import functions as F
+    from marketlake.schemas import EXPORT_FILE_NAMES
+    parts = []
+    for table in STAR_TABLES:
+        path = f"{folder.rstrip('/')}/{EXPORT_FILE_NAMES[table]}.parquet"
+        parts.append(spark.read.format("binaryFile").load(path).select(
+            F.lit(table).alias("t"), "path", "length",
+            F.col("modificationTime").cast("string").alias("m")))
+    files = parts[0]
+    for part in parts[1:]:
+        files = files.unionByName(part)
+    listing = sorted(tuple(str(v) for v in r) for r in files.collect())
+    return hashlib.sha256((repr(listing) + _code_digest()).encode()).hexdigest()[:32]
+
+
+def _code_digest() -> str:
+    """Digest of the modules that decide what the stored star contains.
+
+    A stored star is reused only by the same code: any change to staging,
+    keys, dimensions, the fact, measures or schemas gives a new folder.
+    """
+    import hashlib
+    from pathlib import Path
+    package = Path(__file__).resolve().parents[1]
+    modules = ["schemas.py", "sources/exports.py", "functions/measures.py",
+               "operators/dedup.py", "operators/staging.py", "operators/keys.py",
+               "operators/joins.py", "operators/dimensions.py", "operators/fact.py",
+               "plans/star.py"]
+    digest = hashlib.sha256()
+    for module in modules:
+        digest.update((package / module).read_bytes())
+    return digest.hexdigest()
+
+
+def _stored_star(spark: SparkSession, folder: str) -> Star:
+    staging = Staging(**{t: spark.read.parquet(f"{folder}/staging/{t}") for t in STAR_TABLES})
+    dims = Dimensions(**{d: spark.read.parquet(f"{folder}/{d}") for d in (
+        "dim_date", "dim_customer", "dim_seller", "dim_product", "dim_order_status",
+        "dim_payment_type")})
+    return Star(fact=spark.read.parquet(f"{folder}/fact_sales"), dims=dims, staging=staging)
+
+
+def _completed_build(spark: SparkSession, base: str) -> str | None:
+    """Folder of a finished build for this input, if any session completed one."""
+    from pyspark.errors import AnalysisException
+    try:
+        row = spark.read.parquet(f"{base}/_complete").orderBy("build").first()
+    except AnalysisException:
+        return None
+    return row["build"] if row else None
+
 
 def cached_star(spark: SparkSession, folder: str) -> Star:
-    """The star of an export folder, built once per session and stored as Parquet.
+    """The star of an export folder, built once and stored as Parquet.
 
-    The tables are written below the session's ``spark.checkpoint.dir``
-    (shared storage on a cluster), so reports read short Parquet scans and a
-    lost executor never sends them back to the raw exports.
+    Tables are written below the session's ``spark.checkpoint.dir`` (shared
+    storage on a cluster) in a folder named by a fingerprint of the export
+    files, so later sessions over unchanged exports reuse them.  A build goes
+    to its own folder and is announced by a marker written last, so a reader
+    never sees a half-written star.
     """
-    from marketlake.session import scratch_dir
+    import uuid
+    from marketlake.session import checkpoint_root
     key = (id(spark.sparkContext), folder.rstrip("/"))
     entry = _CACHE.get(key)
     if entry is not None and entry[0] is spark.sparkContext:
         return entry[1]
-    star = materialize(spark, read_exports(spark, folder), scratch_dir(spark, "star"))
+    base = f"{checkpoint_root(spark)}/marketlake/star/{export_fingerprint(spark, folder)}"
+    build = _completed_build(spark, base)
+    if build is None:
+        build = f"{base}/build-{uuid.uuid4().hex}"
+        materialize(spark, read_exports(spark, folder), build)
+        (spark.createDataFrame([(build,)], "build string").coalesce(1)
+         .write.mode("append").parquet(f"{base}/_complete"))
+    star = _stored_star(spark, build)
     _CACHE[key] = (spark.sparkContext, star)
     return star
+
+
 def cached_staging(spark: SparkSession, folder: str) -> Staging:
     """The persisted staging tables of an export folder (see :func:`cached_star`)."""
     return cached_star(spark, folder).staging

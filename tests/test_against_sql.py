@@ -86,3 +86,13 @@ def test_dimension_keys_unique_and_not_null(spark, data_dir):
         n = dim.count()
         assert dim.select(sk).where(f"{sk} IS NOT NULL").distinct().count() == n
         assert dim.select(natural).distinct().count() == n
+
+
+def test_stored_star_is_reused_for_unchanged_exports(spark, data_dir):
+    from marketlake.plans import star as star_module
+    folder = str(data_dir / "sf0.001")
+    first = cached_star(spark, folder)
+    star_module._CACHE.clear()
+    second = cached_star(spark, folder)
+    assert first.fact.inputFiles() == second.fact.inputFiles()
+    assert second.fact.count() == first.fact.count()
