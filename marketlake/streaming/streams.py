@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.measures import hour_label, ratio
 from marketlake.schemas import RAW_SCHEMAS
-from marketlake.streaming.changelog import latest, read_changelog, write_batch
+from marketlake.streaming.changelog import current, read_changelog, write_batch
 from marketlake.streaming.sources import stream_parquet
 
 
@@ -92,11 +92,11 @@ def start_hourly_intake(spark: SparkSession, source: str, out: str, checkpoint:
 
 def hourly_intake(spark: SparkSession, out: str) -> DataFrame:
     """Current rows and distinct orders per purchase hour."""
-    orders = read_changelog(spark, f"{out}/orders")
-    rows = read_changelog(spark, f"{out}/rows")
+    orders = current(spark, f"{out}/orders", ["label"])
+    rows = current(spark, f"{out}/rows", ["label"])
     if orders is None or rows is None:
         return spark.createDataFrame([], "label string, orders bigint, raw_rows bigint")
-    return latest(orders, ["label"]).join(latest(rows, ["label"]), "label").select(
+    return orders.join(rows, "label").select(
         "label", F.col("orders").cast("long"), F.col("raw_rows").cast("long"))
 
 
@@ -123,11 +123,11 @@ def start_review_daily_scores(spark: SparkSession, source: str, out: str, checkp
 
 def review_daily_scores(spark: SparkSession, out: str) -> DataFrame:
     """Current distinct reviews, scored reviews and average score per creation day."""
-    changes = read_changelog(spark, out)
-    if changes is None:
+    state = current(spark, out, ["day"])
+    if state is None:
         return spark.createDataFrame(
             [], "day date, reviews bigint, scored bigint, avg_score decimal(10,2)")
-    return latest(changes, ["day"]).select(
+    return state.select(
         "day", "reviews", "scored",
         ratio(F.col("score_sum"), F.col("scored"), 2, precision=10).alias("avg_score"))
 
@@ -168,7 +168,13 @@ def start_orders_upsert(spark: SparkSession, source: str, out: str, checkpoint:
 
 def current_orders(spark: SparkSession, out: str) -> DataFrame:
     """The current-orders table: one row per order id."""
-    changes = read_changelog(spark, out)
-    if changes is None:
+    state = current(spark, out, ["order_id"])
+    if state is None:
         return spark.createDataFrame([], RAW_SCHEMAS["orders"])
-    return latest(changes, ["order_id"]).select(*RAW_SCHEMAS["orders"].fieldNames())
+    return state.select(*RAW_SCHEMAS["orders"].fieldNames())
+
+
+def compact_current_orders(spark: SparkSession, out: str) -> int | None:
+    """Resolve the current-orders changelog into a snapshot; later reads start from it."""
+    from marketlake.streaming.changelog import compact
+    return compact(spark, out, ["order_id"])

@@ -53,6 +53,8 @@ def test_orders_upsert_over_batches_and_restart(spark, scratch, data_dir):
     got = normalised(streams.current_orders(spark, f"{scratch}/out").collect())
     want = normalised(duckdb_over(data_dir / "odd").sql(STREAM_SQL["upsert_orders_stream"]).fetchall())
     assert got == want
+    assert streams.compact_current_orders(spark, f"{scratch}/out") is not None
+    assert normalised(streams.current_orders(spark, f"{scratch}/out").collect()) == want
 
 
 def test_hourly_intake_over_batches_and_restart(spark, scratch, data_dir):
@@ -98,3 +100,16 @@ def test_dropzone_stream_equals_one_batch(spark, scratch, data_dir):
     once = normalised(dropzone_summary(spark, batch_root).collect())
     assert streamed == once
     assert len({r[0] for r in streamed}) == len(streamed)
+
+
+def test_changelog_compaction_mid_stream(spark, scratch):
+    from marketlake.streaming.changelog import compact, current, write_batch
+    path = f"{scratch}/log"
+    schema = "k string, v int"
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), path, 0)
+    write_batch(spark.createDataFrame([("a", 2)], schema), path, 1)
+    assert compact(spark, path, ["k"]) == 1
+    write_batch(spark.createDataFrame([("b", 3), ("c", 1)], schema), path, 2)
+    write_batch(spark.createDataFrame([("b", 3), ("c", 1)], schema), path, 2)  # a replayed batch
+    got = sorted(tuple(r) for r in current(spark, path, ["k"]).collect())
+    assert got == [("a", 2), ("b", 3), ("c", 1)]
