@@ -189,9 +189,9 @@ def cached_star(spark: SparkSession, folder: str) -> Star:
     """
     import uuid
     from marketlake.session import checkpoint_root
-    key = (id(spark.sparkContext), folder.rstrip("/"))
+    key = (id(spark), folder.rstrip("/"))
     entry = _CACHE.get(key)
-    if entry is not None and entry[0] is spark.sparkContext:
+    if entry is not None and entry[0] is spark:
         return entry[1]
     base = f"{checkpoint_root(spark)}/marketlake/star/{export_fingerprint(spark, folder)}"
     build = _completed_build(spark, base)
@@ -201,7 +201,7 @@ def cached_star(spark: SparkSession, folder: str) -> Star:
         (spark.createDataFrame([(build,)], "build string").coalesce(1)
          .write.mode("append").parquet(f"{base}/_complete"))
     star = _stored_star(spark, build)
-    _CACHE[key] = (spark.sparkContext, star)
+    _CACHE[key] = (spark, star)
     return star
 
 

@@ -349,7 +349,7 @@ def register_catalog(spark: SparkSession, root: str, prefix: str = "") -> list[s
     ensure_layout(spark, root)
     raw_db, stg_db, dm_db = f"{prefix}raw", f"{prefix}stg", f"{prefix}dm"
     for db in (raw_db, stg_db, dm_db):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/catalog/{db}.db'")
     names = []
     for table, schema in RAW_SCHEMAS.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {raw_db}.{table} ({_ddl(schema)}) "
