@@ -56,24 +56,40 @@ class Dimensions:
 
 
 def fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,
-               dims: Dimensions) -> DataFrame:
-    """Build the fact from staged tables and the dimensions of the same run."""
+               dims: Dimensions, co_partitioned: bool = False) -> DataFrame:
+    """Build the fact from staged tables and the dimensions of the same run.
+
+    ``co_partitioned`` says the four order-level tables are bucketed by
+    ``order_id`` alike; then items, orders, payments and reviews are joined
+    first (no shuffle at all) and the customer key is looked up afterwards.
+    Otherwise orders meet their customers first, before the item rows exist.
+    """
     purchased = orders.where(F.col("order_purchase_timestamp").isNotNull()).select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp",
         "order_delivered_customer_date", "order_estimated_delivery_date")
     pay = last_payment(payments).select("order_id", "payment_type", "payment_installments",
                                         "payment_value")
     rev = latest_review(reviews).select("order_id", "review_score")
-    order_level = (
-        purchased
-        .join(dims.dim_customer.select("customer_id", "customer_sk"), "customer_id", "inner")
-        .join(small_side(dims.dim_order_status), "order_status", "left")
-        .join(pay, "order_id", "left")
-        .join(small_side(dims.dim_payment_type), "payment_type", "left")
-        .join(rev, "order_id", "left"))
-    rows = (items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
+    customers = dims.dim_customer.select("customer_id", "customer_sk")
+    lines = items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
                          "freight_value")
-            .join(order_level, "order_id", "inner")
+    if co_partitioned:
+        rows = (lines.join(purchased, "order_id", "inner")
+                .join(pay, "order_id", "left")
+                .join(rev, "order_id", "left")
+                .join(customers, "customer_id", "inner")
+                .join(small_side(dims.dim_order_status), "order_status", "left")
+                .join(small_side(dims.dim_payment_type), "payment_type", "left"))
+    else:
+        order_level = (
+            purchased
+            .join(customers, "customer_id", "inner")
+            .join(small_side(dims.dim_order_status), "order_status", "left")
+            .join(pay, "order_id", "left")
+            .join(small_side(dims.dim_payment_type), "payment_type", "left")
+            .join(rev, "order_id", "left"))
+        rows = lines.join(order_level, "order_id", "inner")
+    rows = (rows
             .join(dims.dim_seller.select("seller_id", "seller_sk"), "seller_id", "inner")
             .join(dims.dim_product.select("product_id", "product_sk"), "product_id", "inner"))
     return rows.select(

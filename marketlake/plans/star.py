@@ -57,21 +57,37 @@ def build_star(raw: dict[str, DataFrame]) -> Star:
     return Star(fact=fact, dims=dims, staging=staging)
 
 
-def stage_and_store(spark: SparkSession, raw: dict[str, DataFrame],
-                    folder: str) -> tuple[Staging, dict[str, str]]:
+ORDER_LEVEL_TABLES = ("orders", "order_items", "order_payments", "order_reviews")
+
+
+def stage_and_store(spark: SparkSession, raw: dict[str, DataFrame], folder: str,
+                    order_buckets: int | None = None) -> tuple[Staging, dict[str, str]]:
     """Build the eight staging tables and write each under ``folder``, parents first.
 
     Each child is checked against its parents as written, so no table is
     computed twice, and each returned table is a short Parquet scan.
+
+    With ``order_buckets``, the four order-level tables are written bucketed
+    and sorted by ``order_id`` into that many buckets (as session catalog
+    tables over the same folders).  Joins and windows on ``order_id`` between
+    them then need no shuffle, which matters most for the fact build over the
+    largest table, the items.
     """
+    import uuid
     from marketlake.operators import staging as st
     from marketlake.plans.concurrent import run_together
     paths = {t: f"{folder}/{t}" for t in (
         "category_translation", "customers", "sellers", "products", "orders", "order_items",
         "order_payments", "order_reviews")}
+    tag = uuid.uuid4().hex[:12]
 
     def writer(name: str, build):
         def write() -> DataFrame:
+            if order_buckets and name in ORDER_LEVEL_TABLES:
+                table = f"marketlake_{tag}_{name}"
+                (build().write.mode("overwrite").bucketBy(order_buckets, "order_id")
+                 .sortBy("order_id").option("path", paths[name]).saveAsTable(table))
+                return spark.table(table)
             build().write.mode("overwrite").parquet(paths[name])
             return spark.read.parquet(paths[name])
         return write

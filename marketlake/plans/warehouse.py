@@ -148,15 +148,24 @@ def _violations(audit: DataFrame) -> list[tuple]:
 # --- staging ----------------------------------------------------------------
 
 def publish_staging(spark: SparkSession, raw: dict[str, DataFrame], root: str,
-                    run_id: str | None = None) -> tuple[str, DataFrame]:
+                    run_id: str | None = None,
+                    order_buckets: int | None = None) -> tuple[str, DataFrame]:
     """Write, audit and publish the eight staging tables as one run.
 
     Returns the run id and one row per table with the published row count.
     Raises :class:`AuditFailed` (publishing nothing) if any check fails.
     """
+    run_id, _, counts = _stage_publish(spark, raw, root, run_id, order_buckets)
+    return run_id, counts
+
+
+def _stage_publish(spark: SparkSession, raw: dict[str, DataFrame], root: str,
+                   run_id: str | None, order_buckets: int | None):
     run_id = run_id or new_run_id()
-    _, paths = stage_and_store(spark, raw, f"{root}/staging/runs/{run_id}")
-    return _audit_and_publish(spark, root, run_id, paths)
+    staging, paths = stage_and_store(spark, raw, f"{root}/staging/runs/{run_id}",
+                                     order_buckets)
+    _, counts = _audit_and_publish(spark, root, run_id, paths)
+    return run_id, staging, counts
 
 
 def publish_staging_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
@@ -254,11 +263,11 @@ def load_dimensions(spark: SparkSession, staging: Staging, root: str) -> Dimensi
 
 
 def load_fact(spark: SparkSession, staging: Staging, dims: Dimensions, root: str,
-              run_id: str) -> DataFrame:
+              run_id: str, co_partitioned: bool = False) -> DataFrame:
     """Write a full new version of the fact and publish it; returns the stored fact."""
     path = f"{root}/mart/runs/{run_id}/fact_sales"
     fact = fact_sales(staging.orders, staging.order_items, staging.order_payments,
-                      staging.order_reviews, dims)
+                      staging.order_reviews, dims, co_partitioned)
     fact.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     _publish(spark, root, "mart", run_id, {"fact_sales": path}, {"fact_sales": stored.count()})
@@ -281,13 +290,18 @@ class Refresh:
     views: list[str]
 
 
-def refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> Refresh:
-    """Raw tables to staging, insert-only dimensions, a new fact and the KPI views."""
+def refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str,
+            order_buckets: int | None = None) -> Refresh:
+    """Raw tables to staging, insert-only dimensions, a new fact and the KPI views.
+
+    ``order_buckets`` writes the order-level staging tables bucketed by
+    ``order_id`` so the fact build joins them without shuffles (see
+    :func:`marketlake.plans.star.stage_and_store`); results are the same.
+    """
     ensure_layout(spark, root)
-    run_id, counts = publish_staging(spark, raw, root)
-    staging = read_staging(spark, root, run_id)
+    run_id, staging, counts = _stage_publish(spark, raw, root, None, order_buckets)
     dims = load_dimensions(spark, staging, root)
-    fact = load_fact(spark, staging, dims, root, run_id)
+    fact = load_fact(spark, staging, dims, root, run_id, co_partitioned=bool(order_buckets))
     star = Star(fact=fact, dims=dims, staging=staging)
     views = register_views(star)
     return Refresh(run_id=run_id, staging_counts=counts, star=star, views=views)

@@ -102,3 +102,30 @@ def test_reordering_input_changes_nothing(spark, scratch, data_dir):
     key = ["customer_id", "customer_sk"]
     assert normalised(a.dim_customer.select(*key).collect()) == \
         normalised(b.dim_customer.select(*key).collect())
+
+
+def test_bucketed_order_tables_join_without_shuffles(spark, scratch, data_dir):
+    from marketlake.operators.fact import fact_sales
+    from marketlake.plans.star import dimensions_from_staging, stage_and_store
+    from marketlake.sources.exports import read_exports
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = read_exports(spark, str(data_dir / "odd"))
+        plain = W.refresh(spark, raw, f"{scratch}/plain")
+        bucketed = W.refresh(spark, raw, f"{scratch}/bucketed", order_buckets=8)
+        cols = ["order_id", "order_item_id", "item_price", "payment_value", "review_score",
+                "customer_id", "seller_id", "product_id", "order_status", "payment_type"]
+        assert normalised(W.fact_with_natural_keys(plain.star).select(*cols).collect()) == \
+            normalised(W.fact_with_natural_keys(bucketed.star).select(*cols).collect())
+        staging, _ = stage_and_store(spark, raw, f"{scratch}/probe", order_buckets=8)
+        dims = dimensions_from_staging(staging)
+        fact = fact_sales(staging.orders, staging.order_items, staging.order_payments,
+                          staging.order_reviews, dims, co_partitioned=True)
+        text = fact._jdf.queryExecution().executedPlan().toString()
+        order_shuffles = [line for line in text.split("\n")
+                          if "Exchange hashpartitioning(order_id" in line]
+        assert order_shuffles == []
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
