@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.measures import hour_label, ratio
 from marketlake.schemas import RAW_SCHEMAS
-from marketlake.streaming.changelog import current, read_changelog, write_batch
+from marketlake.streaming.changelog import current, write_batch
 from marketlake.streaming.sources import stream_parquet
 
 
