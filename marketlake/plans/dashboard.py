@@ -41,7 +41,8 @@ def page_load(star: Star) -> DataFrame:
     snapshot = Star(fact=fact, dims=star.dims, staging=star.staging)
     parts = []
     for name, df in endpoints(snapshot).items():
-        doc = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+        doc = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
+                        {"ignoreNullFields": "false"})
         numbered = df.select(F.lit(name).alias("endpoint"), doc.alias("payload"),
                              F.monotonically_increasing_id().alias("__order"))
         parts.append(numbered.withColumn(

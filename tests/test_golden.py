@@ -126,3 +126,20 @@ def test_empty_input_gives_zero_totals(spark):
                                                       D("0.00"), None)]
     assert s.dim_date.count() == 0
     assert R.kpi_monthly(s).count() == 0
+
+
+def test_dashboard_page_carries_every_endpoint(star):
+    import json
+    from marketlake.plans import dashboard
+    page = dashboard.page_load(star).collect()
+    by_endpoint: dict = {}
+    for row in page:
+        by_endpoint.setdefault(row.endpoint, []).append((row.row_no, json.loads(row.payload)))
+    assert set(by_endpoint) == set(dashboard.endpoints(star))
+    overview = by_endpoint["kpi_overview"]
+    assert overview == [(1, {"orders_cnt": 3, "gmv_brl": 215.35, "unique_customers": 2,
+                             "avg_review": 4.0})]
+    trend = [doc["label"] for _, doc in sorted(by_endpoint["sales_trend"])]
+    assert trend == ["2018-01-06", "2018-01-07", "2018-02-01"]
+    states = [doc["state"] for _, doc in sorted(by_endpoint["state_key_metrics"])]
+    assert states[-1] == "Total" and len(states) == 4
