@@ -143,3 +143,40 @@ def test_dashboard_page_carries_every_endpoint(star):
     assert trend == ["2018-01-06", "2018-01-07", "2018-02-01"]
     states = [doc["state"] for _, doc in sorted(by_endpoint["state_key_metrics"])]
     assert states[-1] == "Total" and len(states) == 4
+
+
+def test_gmv_agrees_across_reports(spark, data_dir):
+    from marketlake.plans import analytics
+    from marketlake.plans.star import cached_star
+    s = cached_star(spark, str(data_dir / "odd"))
+    total = R.kpi_overview(s).first().gmv_brl
+
+    def summed(df, col):
+        return sum((r[col] for r in df.collect()), D("0.00"))
+
+    assert summed(R.kpi_monthly(s), "gmv") == total
+    assert summed(R.kpi_sales_by_state(s), "gmv") == total
+    assert summed(R.monthly_gmv(s), "gmv_brl") == total
+    assert summed(R.top_categories_share(s), "gmv_brl") == total
+    assert summed(R.sales_trend(s, "day"), "gmv_brl") == total
+    assert summed(R.sales_trend(s, "hour"), "gmv_brl") == total
+    assert summed(R.transaction_by_year(s), "gmv_brl") == total
+    assert summed(R.orders_revenue_by_dow(s), "gross_revenue") == total
+    assert summed(R.orders_revenue_by_hour(s), "gross_revenue") == total
+    assert summed(R.state_key_metrics(s), "gross_revenue") == total
+    assert R.state_key_metrics_total(s).first().gross_revenue == total
+    assert R.category_key_metrics_total(s).first().gross_revenue == total
+    assert summed(analytics.state_category_gmv(s), "gmv_brl") == total
+    overview = R.kpi_overview(s).first()
+    assert R.state_key_metrics_total(s).first().total_orders == overview.orders_cnt
+
+
+def test_zero_prices_give_no_share(spark):
+    from pyspark.sql import functions as F
+    raw = golden_raw(spark)
+    raw["order_items"] = (raw["order_items"]
+                          .withColumn("price", F.lit(0).cast("decimal(18,2)"))
+                          .withColumn("freight_value", F.lit(0).cast("decimal(18,2)")))
+    shares = {r.category: r.revenue_share_pct
+              for r in R.top_categories_share(build_star(raw)).collect()}
+    assert shares and all(v is None for v in shares.values())
