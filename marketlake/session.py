@@ -8,13 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here assumes: zone-less timestamps are never shifted by a
-# session zone, adaptive execution re-plans joins and splits skewed partitions.
+# session zone, adaptive execution re-plans joins and splits skewed partitions,
+# and streaming state (one entry per distinct key) lives in RocksDB on local
+# disk rather than in the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
