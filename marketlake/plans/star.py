@@ -1,24 +1,33 @@
-"""Build the star schema from raw tables in one Spark plan, without writes.
-
-This is the read path used by reports over an export folder: staging, the six
-dimensions (starting empty) and the fact.  The persisted warehouse refresh in
-:mod:`marketlake.plans.warehouse` adds audits, manifests and insert-only
-appends on top of the same functions.  Within a session the star of a folder
-is built once and stored as Parquet, so a page of reports does not rebuild
-the pipeline per report.
+"""Build the star schema (staging, six dimensions, fact) from raw tables.
+
+:func:`build_star` composes everything as one lazy plan; :func:`materialize`
+writes each layer to Parquet and reads it back, which is what reports use:
+:func:`cached_star` builds the star of an export folder once and reuses it
+for every report (and for later sessions over unchanged exports).  The
+persisted warehouse refresh in :mod:`marketlake.plans.warehouse` adds
+audits, manifests and insert-only appends on top of the same functions.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
+from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators.dimensions import (
     dim_customer, dim_date, dim_order_status, dim_payment_type, dim_product, dim_seller,
 )
+from marketlake.operators import staging as st
 from marketlake.operators.fact import Dimensions, fact_sales
 from marketlake.operators.staging import Staging, stage_all
+from marketlake.plans.concurrent import run_together
+from marketlake.schemas import EXPORT_FILE_NAMES
+from marketlake.session import checkpoint_root
 from marketlake.sources.exports import read_exports
 
 
@@ -73,9 +82,6 @@ def stage_and_store(spark: SparkSession, raw: dict[str, DataFrame], folder: str,
     them then need no shuffle, which matters most for the fact build over the
     largest table, the items.
     """
-    import uuid
-    from marketlake.operators import staging as st
-    from marketlake.plans.concurrent import run_together
     paths = {t: f"{folder}/{t}" for t in (
         "category_translation", "customers", "sellers", "products", "orders", "order_items",
         "order_payments", "order_reviews")}
@@ -120,7 +126,6 @@ def materialize(spark: SparkSession, raw: dict[str, DataFrame], folder: str) ->
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    from marketlake.plans.concurrent import run_together
     dims = Dimensions(**run_together({
         name: (lambda name=name, df=df: stored(name, df))
         for name, df in dimensions_from_staging(staging).tables().items()}))
@@ -141,9 +146,6 @@ def export_fingerprint(spark: SparkSession, folder: str) -> str:
     The binary-file source without its ``content`` column yields one row per
     file from the listing alone, so no export data is read.
     """
-    import hashlib
-    from pyspark.sql import functions as F
-    from marketlake.schemas import EXPORT_FILE_NAMES
     parts = []
     for table in STAR_TABLES:
         path = f"{folder.rstrip('/')}/{EXPORT_FILE_NAMES[table]}.parquet"
@@ -163,8 +165,6 @@ def _code_digest() -> str:
     A stored star is reused only by the same code: any change to staging,
     keys, dimensions, the fact, measures or schemas gives a new folder.
     """
-    import hashlib
-    from pathlib import Path
     package = Path(__file__).resolve().parents[1]
     modules = ["schemas.py", "sources/exports.py", "functions/measures.py",
                "operators/dedup.py", "operators/staging.py", "operators/keys.py",
@@ -186,7 +186,6 @@ def _stored_star(spark: SparkSession, folder: str) -> Star:
 
 def _completed_build(spark: SparkSession, base: str) -> str | None:
     """Folder of a finished build for this input, if any session completed one."""
-    from pyspark.errors import AnalysisException
     try:
         row = spark.read.parquet(f"{base}/_complete").orderBy("build").first()
     except AnalysisException:
@@ -203,8 +202,6 @@ def cached_star(spark: SparkSession, folder: str) -> Star:
     to its own folder and is announced by a marker written last, so a reader
     never sees a half-written star.
     """
-    import uuid
-    from marketlake.session import checkpoint_root
     key = (id(spark), folder.rstrip("/"))
     entry = _CACHE.get(key)
     if entry is not None and entry[0] is spark:
