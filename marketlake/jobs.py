@@ -324,6 +324,11 @@ def seller_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.seller_monthly_share(_star(spark, folder))
 
 
+def seller_late_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's monthly late-delivery rate."""
+    return analytics.seller_late_rate_trend(_star(spark, folder))
+
+
 def approx_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct people per month."""
     return approximate.approx_customers_by_month(_star(spark, folder))

@@ -250,3 +250,19 @@ def seller_monthly_share(star) -> DataFrame:
         "month", "seller_id", "gmv_brl",
         ratio(F.col("gmv_brl") * 100, F.col("__total"), 2, num_scale=2, den_scale=2,
               precision=10).alias("share_pct"))
+
+
+def seller_late_rate_trend(star) -> DataFrame:
+    """Per purchase month and seller: delivered items with an estimate, late ones, late rate.
+
+    Every seller with such items is kept; readers apply their own volume floor.
+    """
+    dated = star.fact.where(F.col("delivered_customer_ts").isNotNull()
+                            & F.col("estimated_delivery_ts").isNotNull())
+    per = dated.groupBy(month_start("order_purchase_ts").alias("month"), "seller_sk").agg(
+        F.count(F.lit(1)).alias("delivered_items"),
+        F.count_if(days_late() > 0).alias("late_items"))
+    return per.join(star.dim_seller.select("seller_sk", "seller_id"), "seller_sk").select(
+        "month", "seller_id", "delivered_items", "late_items",
+        ratio(F.col("late_items") * 100, F.col("delivered_items"), 2,
+              precision=10).alias("late_rate_pct"))

@@ -125,6 +125,13 @@ SELECT month, seller_id, gmv_brl,
        {half_up('100 * gmv_brl', 'total', 2, 10, lift=2)} AS share_pct
 FROM per JOIN tot USING (month)""")
 
+SELLER_LATE_RATE_TREND_SQL = with_star(f"""
+SELECT {_MONTH.format(c='order_purchase_ts')} AS month, seller_id, COUNT(*) AS delivered_items,
+       COUNT(*) FILTER (WHERE {_DAYS_LATE} > 0) AS late_items,
+       {half_up(f'100 * COUNT(*) FILTER (WHERE {_DAYS_LATE} > 0)', 'COUNT(*)', 2, 10)} AS late_rate_pct
+FROM fact WHERE delivered_customer_ts IS NOT NULL AND estimated_delivery_ts IS NOT NULL
+GROUP BY 1, 2""")
+
 ANALYTICS_SQL = {
     "customer_purchase_history": CUSTOMER_PURCHASE_HISTORY_SQL,
     "monthly_cohort_retention": MONTHLY_COHORT_RETENTION_SQL,
@@ -141,4 +148,5 @@ ANALYTICS_SQL = {
     "category_monthly_rank": CATEGORY_MONTHLY_RANK_SQL,
     "untranslated_categories": UNTRANSLATED_CATEGORIES_SQL,
     "seller_monthly_share": SELLER_MONTHLY_SHARE_SQL,
+    "seller_late_rate_trend": SELLER_LATE_RATE_TREND_SQL,
 }
