@@ -19,3 +19,13 @@ def small_side(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row global aggregate (a total, a bound) to every row of ``df``.
+
+    ``one_row`` must be an aggregate without grouping, which has exactly one
+    row; it is broadcast, so each row of ``df`` meets it once and no pairs
+    of ``df`` rows are ever formed.
+    """
+    return df.crossJoin(F.broadcast(one_row))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import attach_one_row
+
 DEFAULT_BUCKETS = 4096
 
 
@@ -36,7 +38,7 @@ def assign_keys(new: DataFrame, key: str, sk: str, existing: DataFrame | None =
         .alias("__offset"))
     if existing is not None:
         base = existing.agg(F.coalesce(F.max(sk), F.lit(0)).cast("long").alias("__base"))
-        offsets = offsets.crossJoin(F.broadcast(base))
+        offsets = attach_one_row(offsets, base)
     else:
         offsets = offsets.withColumn("__base", F.lit(0).cast("long"))
     position = F.row_number().over(Window.partitionBy(bucket).orderBy(F.col(key)))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from marketlake.functions.measures import (
     category, days_late, gmv_line, month_start, ratio, ratio_or_zero, sum_money,
 )
+from marketlake.operators.joins import attach_one_row
 from marketlake.operators.staging import Staging
 
 
@@ -199,7 +200,7 @@ def top_sellers_by_gmv(star, top: int = 20) -> DataFrame:
     total = star.fact.agg(sum_money(gmv_line(), 28).alias("__total"))
     best = per_seller.orderBy(F.col("gmv_brl").desc(), F.col("seller_id").asc()).limit(top)
     rank = F.row_number().over(Window.orderBy(F.col("gmv_brl").desc(), F.col("seller_id").asc()))
-    return best.crossJoin(F.broadcast(total)).select(
+    return attach_one_row(best, total).select(
         rank.cast("int").alias("gmv_rank"), "seller_id", "gmv_brl",
         ratio(F.col("gmv_brl") * 100, F.col("__total"), 2, num_scale=2, den_scale=2,
               precision=10).alias("share_pct"))

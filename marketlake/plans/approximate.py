@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.measures import month_start
+from marketlake.operators.joins import attach_one_row
 
 
 def approx_customers_by_month(star, rsd: float = 0.01) -> DataFrame:
@@ -54,6 +55,6 @@ def approx_heavy_products(star, share: float = 0.005, support: float = 0.004) ->
     n = star.fact.agg(F.count(F.lit(1)).alias("__n"))
     counts = (star.fact.join(F.broadcast(candidates), "product_sk", "left_semi")
               .groupBy("product_sk").agg(F.count(F.lit(1)).alias("__items")))
-    heavy = counts.crossJoin(F.broadcast(n)).where(F.col("__items") > F.col("__n") * share)
+    heavy = attach_one_row(counts, n).where(F.col("__items") > F.col("__n") * share)
     return heavy.join(star.dim_product.select("product_sk", "product_id"), "product_sk").select(
         "product_id", F.col("__items").cast("double").alias("approx_items"))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.measures import category, days_late
+from marketlake.operators.joins import attach_one_row
 
 SECONDS_PER_DAY = 86400.0
 
@@ -80,7 +81,7 @@ def time_split(df: DataFrame, ts: str, share: float = 0.8) -> tuple[DataFrame, D
     """Earlier ``share`` of rows (by a time column's approximate quantile) vs the rest."""
     cut = df.agg(F.percentile_approx(F.col(ts).cast("timestamp").cast("long"), share, 10000)
                  .alias("c"))
-    marked = df.crossJoin(F.broadcast(cut)).withColumn(
+    marked = attach_one_row(df, cut).withColumn(
         "__early", F.col(ts).cast("timestamp").cast("long") <= F.col("c")).drop("c")
     return marked.where("__early").drop("__early"), marked.where(~F.col("__early")).drop("__early")
 
@@ -92,7 +93,7 @@ def target_mean(train: DataFrame, key: str, target: str, name: str, weight: floa
     """
     overall = train.agg(F.avg(target).alias("__mu"))
     per_key = (train.groupBy(key).agg(F.sum(target).alias("__s"), F.count(F.lit(1)).alias("__n"))
-               .crossJoin(F.broadcast(overall))
+               .transform(lambda d: attach_one_row(d, overall))
                .select(key, ((F.col("__s") + weight * F.col("__mu")) / (F.col("__n") + weight))
                        .alias(name)))
     return per_key, overall
@@ -100,7 +101,7 @@ def target_mean(train: DataFrame, key: str, target: str, name: str, weight: floa
 
 def with_target_mean(df: DataFrame, per_key: DataFrame, overall: DataFrame, key: str,
                      name: str) -> DataFrame:
-    return (df.join(per_key, key, "left").crossJoin(F.broadcast(overall))
+    return (attach_one_row(df.join(per_key, key, "left"), overall)
             .withColumn(name, F.coalesce(F.col(name), F.col("__mu"))).drop("__mu"))
 
 
@@ -143,7 +144,7 @@ def late_delivery_classifier(star) -> FittedModel:
     train = with_target_mean(train, per_seller, overall, "seller_id", "seller_late_rate")
     test = with_target_mean(test, per_seller, overall, "seller_id", "seller_late_rate")
     positives = train.agg(F.avg("label").alias("p"))
-    train = train.crossJoin(F.broadcast(positives)).withColumn(
+    train = attach_one_row(train, positives).withColumn(
         "weight", F.when(F.col("label") == 1.0, 0.5 / F.col("p"))
         .otherwise(0.5 / (1 - F.col("p")))).drop("p")
     train, test = _kept(train), _kept(test)
@@ -202,7 +203,7 @@ def review_score_model(star) -> FittedModel:
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
     rmse = evaluator.evaluate(model.transform(test))
     mean = train.agg(F.avg("label").alias("m"))
-    baseline = evaluator.evaluate(test.crossJoin(F.broadcast(mean))
+    baseline = evaluator.evaluate(attach_one_row(test, mean)
                                   .withColumn("prediction", F.col("m")))
     todo = prepared(orders.where(F.col("review_score").isNull()))
     for name, col in extra.items():
@@ -256,7 +257,7 @@ def daily_gmv_forecast(star, horizon: int = 28) -> FittedModel:
     """
     series = _kept(daily_series(star))
     bounds = series.agg(F.min("day").alias("origin"), F.max("day").alias("last"))
-    featured = series.crossJoin(F.broadcast(bounds)).select(
+    featured = attach_one_row(series, bounds).select(
         "day", "gmv", "last", *_calendar_features(F.col("day"), F.col("origin")))
     assembler = VectorAssembler(inputCols=_feature_names(), outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="gmv", regParam=0.1,

@@ -30,7 +30,7 @@ from marketlake.functions.measures import (
 )
 from marketlake.operators.dimensions import DAY_ABBREVIATIONS
 from marketlake.operators.fact import with_order_status
-from marketlake.operators.joins import small_side
+from marketlake.operators.joins import attach_one_row, small_side
 
 
 
@@ -60,7 +60,7 @@ def _with_category(star) -> DataFrame:
 
 def _one_row_total(df: DataFrame, expr: Column, name: str) -> DataFrame:
     """Join a one-row grand total to every row (a broadcast of exactly one row)."""
-    return df.crossJoin(F.broadcast(df.agg(expr.alias(name))))
+    return attach_one_row(df, df.agg(expr.alias(name)))
 
 
 # --- KPI views --------------------------------------------------------------
