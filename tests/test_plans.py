@@ -50,3 +50,17 @@ def test_first_row_per_key_is_limited_before_the_shuffle(spark, data_dir):
     raw = read_exports(spark, str(data_dir / "sf0.001"))
     staged = staging.stage_orders(raw["orders"], staging.stage_customers(raw["customers"]))
     assert "WindowGroupLimit" in plan(staged)
+
+
+def test_small_side_broadcasts_only_under_the_bound(spark):
+    from marketlake.operators.joins import small_side
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        lookup = spark.range(10).withColumnRenamed("id", "k")
+        assert "BroadcastHashJoin" in plan(big.join(small_side(lookup, max_rows=10), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(small_side(lookup, max_rows=9), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
