@@ -44,17 +44,25 @@ def read_exports(spark: SparkSession, folder: str,
 
 
 def read_csv_export(spark: SparkSession, path: str, table: str,
-                    multiline: bool | None = None) -> DataFrame:
+                    multiline: bool | None = None, line_sep: str | None = None) -> DataFrame:
     """Parse one CSV export with the declared schema of ``table``.
 
     The header is required, a byte-order mark is skipped, quoted fields may
     hold commas, doubled quotes and (for reviews) line breaks.  Only the
     reviews export needs ``multiLine``, which makes a file unsplittable, so it
     is enabled for that table alone unless asked otherwise.
+
+    ``line_sep`` states the files' record terminator.  Left unset, the
+    terminator is detected, and in files ending records with CR LF a CR LF
+    inside a quoted field is read back as LF; pass ``"\r\n"`` for such
+    files to keep quoted text exactly.
     """
     if multiline is None:
         multiline = table == "order_reviews"
-    return (spark.read.schema(RAW_SCHEMAS[table])
+    reader = spark.read
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
+    return (reader.schema(RAW_SCHEMAS[table])
             .option("header", True)
             .option("multiLine", multiline)
             .option("escape", '"')

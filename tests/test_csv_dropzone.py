@@ -43,3 +43,23 @@ def test_register_catalog(spark, scratch):
     assert "t1_dm.dim_customer" in names and "t1_stg_orders" in names
     assert spark.sql("SELECT COUNT(*) AS n FROM t1_dm.dim_customer").first().n == 3
     assert spark.sql("SELECT COUNT(*) AS n FROM t1_dm_fact_sales").first().n == 4
+
+
+def test_csv_export_reader_keeps_text_exact(spark, scratch):
+    from marketlake.sources.exports import read_csv_export
+    # made-up exports: a byte-order mark, a zip with leading zeros, a quoted line break
+    drop(f"{scratch}/customers", "c.csv",
+         "﻿customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\n"
+         "c1,u1,01001,são paulo,SP\n")
+    drop(f"{scratch}/reviews", "r.csv",
+         "review_id,order_id,review_score,review_comment_title,review_comment_message,"
+         "review_creation_date,review_answer_timestamp\r\n"
+         'r1,o1,5,,"chegou, ""bem""\r\nobrigado",2023-01-01 00:00:00,2023-01-02 10:00:00\r\n')
+    customer = read_csv_export(spark, f"{scratch}/customers", "customers").first()
+    assert (customer.customer_id, customer.customer_zip_code_prefix, customer.customer_city) == \
+        ("c1", "01001", "são paulo")
+    review = read_csv_export(spark, f"{scratch}/reviews", "order_reviews", line_sep="\r\n").first()
+    assert review.review_comment_message == 'chegou, "bem"\r\nobrigado'
+    assert review.review_score == 5
+    detected = read_csv_export(spark, f"{scratch}/reviews", "order_reviews").first()
+    assert detected.review_comment_message == 'chegou, "bem"\nobrigado'  # terminator not stated
