@@ -64,3 +64,26 @@ def test_small_side_broadcasts_only_under_the_bound(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_item_dedup_reuses_the_order_partitioning(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = read_exports(spark, str(data_dir / "sf0.001"))
+        customers = staging.stage_customers(raw["customers"])
+        orders = staging.stage_orders(raw["orders"], customers)
+        items = staging.stage_order_items(raw["order_items"], orders,
+                                          staging.stage_products(raw["products"]),
+                                          staging.stage_sellers(raw["sellers"]))
+        text = plan(items)
+        top = text.split("SortMergeJoin")[0]  # operators above the last semi-join
+        assert "Window" in top and "Exchange" not in top
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_report_filters_reach_the_fact_scan(star):
+    text = plan(reports.kpi_sla(star))
+    assert "PushedFilters: [IsNotNull(delivered_customer_ts)]" in text
