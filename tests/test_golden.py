@@ -180,3 +180,12 @@ def test_zero_prices_give_no_share(spark):
     shares = {r.category: r.revenue_share_pct
               for r in R.top_categories_share(build_star(raw)).collect()}
     assert shares and all(v is None for v in shares.values())
+
+
+def test_registered_views_equal_their_reports(spark, star):
+    names = R.register_views(star)
+    assert len(names) == 9
+    for name in names:
+        view = sorted(tuple(r) for r in spark.sql(f"SELECT * FROM {name}").collect())
+        direct = sorted(tuple(r) for r in R.KPI_VIEWS[name](star).collect())
+        assert view == direct, name
