@@ -185,7 +185,10 @@ def test_zero_prices_give_no_share(spark):
 def test_registered_views_equal_their_reports(spark, star):
     names = R.register_views(star)
     assert len(names) == 9
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
     for name in names:
-        view = sorted(tuple(r) for r in spark.sql(f"SELECT * FROM {name}").collect())
-        direct = sorted(tuple(r) for r in R.KPI_VIEWS[name](star).collect())
+        view = sorted((tuple(r) for r in spark.sql(f"SELECT * FROM {name}").collect()), key=key)
+        direct = sorted((tuple(r) for r in R.KPI_VIEWS[name](star).collect()), key=key)
         assert view == direct, name
