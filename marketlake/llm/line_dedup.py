@@ -20,8 +20,10 @@ SIMILARITY = 0.8
 SHINGLE_CHARS = 5
 #: Shingles of the signature: longer, so that unrelated lines share hardly any.
 SIGNATURE_CHARS = 12
-#: A pair at the least similarity shares a band with a probability of 1 - (1 - 0.8**3)**9 = 99.8 %.
-BANDS, ROWS = 9, 3
+#: A pair at the least similarity shares a band with a probability of 1 - (1 - 0.8**2)**6 = 99.8 %.
+BANDS, ROWS = 6, 2
+#: Bits of the bitmap that keeps rows without a partner out of a shuffle; 4 MB whatever the data.
+BITMAP_BITS = 1 << 25
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _SIGNATURE_SHINGLE = rf"(?=((?:(?<!\S)\S|[{_UNSPACED}]).{{0,{SIGNATURE_CHARS - 1}}}))"
 
@@ -54,6 +56,21 @@ def _band_keys(hashes: Column) -> Column:
                      for b in range(BANDS)])
 
 
+def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose key, a 64-bit hash, is among ``wanted`` (same column), and some others.
+
+    The wanted keys set bits in a bitmap of fixed size, which every task gets.  An equality join
+    must follow; this only spares it most rows that have no partner.
+    """
+    def word(column: str) -> Column:
+        return F.shiftright(F.col(column).bitwiseAND(F.lit(BITMAP_BITS - 1)), 6)
+
+    bit = F.expr(f"shiftleft(1L, cast({key} & 63 as int))")
+    bitmap = wanted.groupBy(word(key).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), word(key) == F.col("word")).where(
+        F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
 def _verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """The pairs (a, b) of line_ids whose shingle sets are similar enough."""
     left = shingles.toDF("a", "of_a")
@@ -76,12 +93,14 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     shared = exploded.groupBy("key").agg(
         F.count("*").alias("n"), F.min("line_id").alias("a"), F.max("line_id").alias("b"))
     shared = shared.where("n > 1").checkpoint()
-    crowded = exploded.join(shared.where("n > 2").select("key", "a"), "key").where(
+    several = shared.where("n > 2").select("key", "a")
+    crowded = _likely(exploded, "key", several).join(several, "key").where(
         "line_id > a").select("key", "a", F.col("line_id").alias("b")).checkpoint()
     pairs = shared.where("n = 2").select("a", "b").union(crowded.select("a", "b")).distinct()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct().checkpoint()
     shingle = F.regexp_extract_all(F.lower("line"), F.lit(rf"(?=(.{{1,{SHINGLE_CHARS}}}))"), F.lit(1))
-    texts = lines.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
+    texts = _likely(lines, "line_id", wanted).join(wanted, "line_id", "left_semi").groupBy(
+        "line_id").agg(F.first("line").alias("line"))
     shingles = texts.select("line_id", F.array_distinct(F.transform(
         shingle, lambda s: F.hash(s))).alias("shingles")).checkpoint()
     linked = _verified(pairs, shingles).checkpoint()
