@@ -25,7 +25,7 @@ BANDS, ROWS = 6, 2
 #: Bits of the bitmap that keeps rows without a partner out of a shuffle; 4 MB whatever the data.
 BITMAP_BITS = 1 << 25
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-_SIGNATURE_SHINGLE = rf"(?=((?:(?<!\S)\S|[{_UNSPACED}]).{{0,{SIGNATURE_CHARS - 1}}}))"
+_SIGNATURE_SHINGLE = rf"(?=(\S.{{0,{SIGNATURE_CHARS - 1}}}))(?:[{_UNSPACED}]|[^\s{_UNSPACED}]++)"
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     pairs = shared.where("n = 2").select("a", "b").union(crowded.select("a", "b")).distinct()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct().checkpoint()
     shingle = F.regexp_extract_all(F.lower("line"), F.lit(rf"(?=(.{{1,{SHINGLE_CHARS}}}))"), F.lit(1))
-    texts = _likely(lines, "line_id", wanted).join(wanted, "line_id", "left_semi").groupBy(
+    texts = _likely(lines, "line_id", wanted).join(wanted, "line_id").groupBy(
         "line_id").agg(F.first("line").alias("line"))
     shingles = texts.select("line_id", F.array_distinct(F.transform(
         shingle, lambda s: F.hash(s))).alias("shingles")).checkpoint()
