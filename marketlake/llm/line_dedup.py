@@ -25,7 +25,7 @@ BANDS, ROWS = 6, 2
 #: Bits of the bitmap that keeps rows without a partner out of a shuffle; 4 MB whatever the data.
 BITMAP_BITS = 1 << 25
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-_SIGNATURE_SHINGLE = rf"(?=(\S.{{0,{SIGNATURE_CHARS - 1}}}))(?:[{_UNSPACED}]|[^\s{_UNSPACED}]++)"
+_SIGNATURE_SHINGLE = rf"(?=(\S.{{0,{SIGNATURE_CHARS - 1}}}))(?:[{_UNSPACED}]|[^\s{_UNSPACED}]++)\s*+"
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -39,9 +39,23 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
 
 
+def _cut(line: Column, shingle: str) -> Column:
+    """What the pattern's first group captures at each match.
+
+    One pass writes the captures with a mark behind each, and the marks divide them; extracting
+    all matches would copy the line for each.  What a line has between matches is kept as well.
+    """
+    return F.split(F.regexp_replace(line, shingle, "$1\x01"), "\x01")
+
+
+def _shingles(line: str) -> Column:
+    """Hashes of all character shingles of a line, each once; the last ones are shorter."""
+    every = _cut(F.lower(line), rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}})).")
+    return F.array_distinct(F.transform(every, lambda s: F.hash(s)))
+
+
 def _signature_hashes(line: Column) -> Column:
-    shingles = F.regexp_extract_all(F.lower(line), F.lit(_SIGNATURE_SHINGLE), F.lit(1))
-    return F.transform(shingles, lambda s: F.xxhash64(s))
+    return F.transform(_cut(F.lower(line), _SIGNATURE_SHINGLE), lambda s: F.xxhash64(s))
 
 
 def _band_keys(hashes: Column) -> Column:
@@ -71,13 +85,13 @@ def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
         F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
 
 
-def _verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs (a, b) of line_ids whose shingle sets are similar enough."""
-    left = shingles.toDF("a", "of_a")
-    right = shingles.toDF("b", "of_b")
-    both = pairs.join(left, "a").join(right, "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of line_ids whose lines (line_id, line) have similar shingle sets."""
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    both = both.select("a", "b", _shingles("line_a").alias("of_a"), _shingles("line_b").alias("of_b"))
+    both = both.withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+    total = F.size("of_a") + F.size("of_b") - F.col("common")
+    return both.where(F.col("common") >= SIMILARITY * total).select("a", "b")
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
@@ -98,17 +112,14 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         "line_id > a").select("key", "a", F.col("line_id").alias("b")).checkpoint()
     pairs = shared.where("n = 2").select("a", "b").union(crowded.select("a", "b")).distinct()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct().checkpoint()
-    shingle = F.regexp_extract_all(F.lower("line"), F.lit(rf"(?=(.{{1,{SHINGLE_CHARS}}}))"), F.lit(1))
     texts = _likely(lines, "line_id", wanted).join(wanted, "line_id").groupBy(
-        "line_id").agg(F.first("line").alias("line"))
-    shingles = texts.select("line_id", F.array_distinct(F.transform(
-        shingle, lambda s: F.hash(s))).alias("shingles")).checkpoint()
-    linked = _verified(pairs, shingles).checkpoint()
+        "line_id").agg(F.first("line").alias("line")).checkpoint()
+    linked = _verified(pairs, texts).checkpoint()
     unlinked = crowded.join(linked, ["a", "b"], "left_anti").select("key", F.col("b").alias("one"))
     others = crowded.select("key", F.col("b").alias("other"))
     rest = unlinked.join(others, "key").where("one != other").select(
         F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
-    return linked.union(_verified(rest, shingles))
+    return linked.union(_verified(rest, texts))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

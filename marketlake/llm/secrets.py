@@ -83,7 +83,7 @@ def labelled_samples(docs: DataFrame, n_docs: int = 2000) -> DataFrame:
                     lambda m: F.regexp_extract(m, _VALUE, 1)),
         F.regexp_extract_all("text", F.lit(f"({ACCESS})"), F.lit(1)))
     plain = F.regexp_replace("text", f"{ASSIGN}|{ACCESS}|{HEX}", " ")
-    words = F.regexp_extract_all(plain, F.lit(r"(?<![A-Za-z0-9])([A-Za-z_-]{4,64}+)(?![0-9])"), F.lit(1))
+    words = F.filter(F.split(plain, "[^A-Za-z0-9_-]+"), lambda w: w.rlike("^[A-Za-z_-]{4,64}$"))
     samples = F.concat(
         F.transform(F.filter(known, lambda v: (F.length(v) >= 16) & v.rlike("[0-9]")),
                     lambda v: F.struct(v.alias("token"), F.lit(True).alias("is_random"))),
