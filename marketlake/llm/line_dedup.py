@@ -5,8 +5,8 @@ each distinct line gets a MinHash signature over character shingles, cut into ba
 share a band are compared by the exact Jaccard similarity of all their short character shingles.
 Lines linked that way form components, and of each component only the first line stays.
 
-A signature looks at shingles that begin at a word (or at any character of scripts written without
-spaces), which is as selective as all shingles and several times cheaper.
+A signature looks at shingles that begin at a word (or at any character beyond U+0DFF, where
+scripts without spaces are), which is as selective as all shingles and several times cheaper.
 """
 
 from __future__ import annotations
@@ -20,12 +20,12 @@ SIMILARITY = 0.8
 SHINGLE_CHARS = 5
 #: Shingles of the signature: longer, so that unrelated lines share hardly any.
 SIGNATURE_CHARS = 12
-#: A pair at the least similarity shares a band with a probability of 1 - (1 - 0.8**2)**6 = 99.8 %.
-BANDS, ROWS = 6, 2
+#: A pair at the least similarity shares a band with a probability of 1 - (1 - 0.8**3)**9 = 99.8 %.
+BANDS, ROWS = 9, 3
 #: Bits of the bitmap that keeps rows without a partner out of a shuffle; 4 MB whatever the data.
 BITMAP_BITS = 1 << 25
-_UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-_SIGNATURE_SHINGLE = rf"(?=(\S.{{0,{SIGNATURE_CHARS - 1}}}))(?:[{_UNSPACED}]|[^\s{_UNSPACED}]++)\s*+"
+_SIGNATURE_SHINGLE = (rf"(?=(\S.{{0,{SIGNATURE_CHARS - 1}}}))"
+                      r"(?:[\x21-\x{0DFF}]++|\S)\s*+")
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
