@@ -91,3 +91,12 @@ def ratio_or_zero(num: Column, den: Column, scale: int, num_scale: int = 0,
     """Like :func:`ratio`, but 0 instead of NULL when the divisor is 0."""
     zero = F.lit(0).cast(T.DecimalType(precision, scale))
     return F.coalesce(ratio(num, den, scale, num_scale, den_scale, precision), zero)
+
+
+def seconds_between(start: str, end: str) -> Column:
+    """Seconds from one zone-less timestamp to another, whatever the session's time zone."""
+    def of_day(name: str) -> Column:
+        return F.hour(name) * 3600 + F.minute(name) * 60 + F.second(name)
+
+    days = F.date_diff(F.to_date(end), F.to_date(start)).cast("long")
+    return days * 86400 + of_day(end) - of_day(start)

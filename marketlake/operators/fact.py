@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.measures import date_id
-from marketlake.operators.joins import small_side
 
 
 def last_payment(payments: DataFrame) -> DataFrame:
@@ -78,15 +77,15 @@ def fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews
                 .join(pay, "order_id", "left")
                 .join(rev, "order_id", "left")
                 .join(customers, "customer_id", "inner")
-                .join(small_side(dims.dim_order_status), "order_status", "left")
-                .join(small_side(dims.dim_payment_type), "payment_type", "left"))
+                .join(dims.dim_order_status, "order_status", "left")
+                .join(dims.dim_payment_type, "payment_type", "left"))
     else:
         order_level = (
             purchased
             .join(customers, "customer_id", "inner")
-            .join(small_side(dims.dim_order_status), "order_status", "left")
+            .join(dims.dim_order_status, "order_status", "left")
             .join(pay, "order_id", "left")
-            .join(small_side(dims.dim_payment_type), "payment_type", "left")
+            .join(dims.dim_payment_type, "payment_type", "left")
             .join(rev, "order_id", "left"))
         rows = lines.join(order_level, "order_id", "inner")
     rows = (rows
@@ -106,4 +105,4 @@ def fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews
 
 def with_order_status(fact: DataFrame, dim_order_status: DataFrame) -> DataFrame:
     """Fact rows with their status text; rows without a status key keep NULL."""
-    return fact.join(small_side(dim_order_status), "order_status_sk", "left")
+    return fact.join(dim_order_status, "order_status_sk", "left")

@@ -1,25 +1,10 @@
-"""Joins to small lookup tables, broadcast only behind a size check."""
+"""Joins to one-row totals."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup dimensions (statuses, payment types, category names) hold a few dozen
-# rows; broadcasting up to this many rows costs executors a few megabytes.
-SMALL_DIMENSION_ROWS = 100_000
-
-
-def small_side(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    The count is one job over a stored table (Parquet answers it from file
-    metadata).  Beyond the bound the join stays a shuffle join, whose skewed
-    partitions adaptive execution splits.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row global aggregate (a total, a bound) to every row of ``df``.

@@ -28,9 +28,12 @@ def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
     """Key values held by more than one row, with row and distinct-row counts.
 
     Rows with a NULL key column are ignored.  ``distinct_rows`` of 1 means the
-    key repeats only through exact copies.
+    key repeats only through exact copies.  Keys are counted first, so whole
+    rows move only for keys that repeat.
     """
     rows = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
+    repeated = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    rows = rows.join(repeated, key, "left_semi")
     return (rows.groupBy(*key)
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.countDistinct(F.struct(*df.columns)).alias("distinct_rows"))
@@ -50,9 +53,9 @@ def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     counts = df.agg(F.count(F.lit(1)).alias("total_rows"),
                     *[F.count_if(F.col(c).isNull()).alias(f"n_{i}")
                       for i, c in enumerate(columns)])
-    return _union([counts.select(F.lit(c).alias("column_name"),
-                                 F.col(f"n_{i}").alias("null_rows"), "total_rows")
-                   for i, c in enumerate(columns)])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n_{i}").alias("null_rows"),
+                              F.col("total_rows")) for i, c in enumerate(columns)])
+    return counts.select(F.inline(rows))
 
 
 def orphans(child: DataFrame, parent: DataFrame, column: str,

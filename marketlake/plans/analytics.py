@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.measures import (
-    category, days_late, gmv_line, month_start, ratio, ratio_or_zero, sum_money,
+    category, days_late, gmv_line, month_start, ratio, ratio_or_zero,
+    seconds_between, sum_money,
 )
 from marketlake.operators.joins import attach_one_row
 from marketlake.operators.staging import Staging
@@ -143,8 +144,7 @@ def review_score_by_lateness(star) -> DataFrame:
 
 def review_response_time(staging: Staging) -> DataFrame:
     """Per month of review creation: reviews, answered ones and mean hours to answer."""
-    gap = F.timestamp_diff("SECOND", F.col("review_creation_date"),
-                           F.col("review_answer_timestamp"))
+    gap = seconds_between("review_creation_date", "review_answer_timestamp")
     rows = staging.order_reviews.select(month_start("review_creation_date").alias("month"),
                                         gap.alias("gap"),
                                         F.col("review_answer_timestamp"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.measures import month_start
+from marketlake.functions.measures import month_start, seconds_between
 from marketlake.operators.joins import attach_one_row
 
 
@@ -30,7 +30,7 @@ def approx_customers_by_month(star, rsd: float = 0.01) -> DataFrame:
 
 def approx_delivery_days_quantiles(star, accuracy: int = 10000) -> DataFrame:
     """Orders and approximate median and 90th percentile of purchase-to-delivery days per state."""
-    lead = (F.timestamp_diff("SECOND", F.col("order_purchase_ts"), F.col("delivered_customer_ts"))
+    lead = (seconds_between("order_purchase_ts", "delivered_customer_ts")
             / F.lit(86400.0))
     orders = (star.fact.where(F.col("delivered_customer_ts").isNotNull())
               .select("order_id", "customer_sk", lead.alias("lead_days")).distinct()

@@ -24,7 +24,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.measures import category, days_late
+from marketlake.functions.measures import category, days_late, seconds_between
 from marketlake.operators.joins import attach_one_row
 
 SECONDS_PER_DAY = 86400.0
@@ -50,7 +50,7 @@ def order_features(star) -> DataFrame:
         F.count(F.lit(1)).alias("items"),
         F.sum(F.coalesce("item_price", zero)).cast("double").alias("price"),
         F.sum(F.coalesce("freight_value", zero)).cast("double").alias("freight"))
-    promised = F.timestamp_diff("SECOND", F.col("purchase_ts"), F.col("estimated_ts")) / SECONDS_PER_DAY
+    promised = seconds_between("purchase_ts", "estimated_ts") / SECONDS_PER_DAY
     return per_order.select(
         "*",
         F.coalesce(promised, F.lit(0.0)).alias("promised_days"),

@@ -30,7 +30,7 @@ from marketlake.functions.measures import (
 )
 from marketlake.operators.dimensions import DAY_ABBREVIATIONS
 from marketlake.operators.fact import with_order_status
-from marketlake.operators.joins import attach_one_row, small_side
+from marketlake.operators.joins import attach_one_row
 
 
 
@@ -110,7 +110,7 @@ def kpi_payment_mix(star) -> DataFrame:
     received.  Types are untrimmed; rows without a type are 'unknown'.
     """
     zero = F.lit(0).cast(T.DecimalType(18, 2))
-    rows = star.fact.join(small_side(star.dim_payment_type), "payment_type_sk", "left")
+    rows = star.fact.join(star.dim_payment_type, "payment_type_sk", "left")
     return (rows.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit("unknown")))
             .groupBy("payment_type")
             .agg(_orders().alias("orders"),
@@ -178,7 +178,7 @@ def kpi_overview(star) -> DataFrame:
 
 def normalise_grain(grain: str | None) -> str:
     """'hour' in any case selects hours; anything else means days."""
-    return "hour" if (grain or "").strip().lower() == "hour" else "day"
+    return "hour" if (grain or "").lower() == "hour" else "day"
 
 
 def sales_trend(star, grain: str | None = "day") -> DataFrame:
@@ -232,7 +232,7 @@ def clean_payment_type(col: str = "payment_type") -> Column:
 
 def payment_mix_rows(star) -> DataFrame:
     """Item rows per cleaned payment type, most rows first."""
-    rows = star.fact.join(small_side(star.dim_payment_type), "payment_type_sk", "left")
+    rows = star.fact.join(star.dim_payment_type, "payment_type_sk", "left")
     return (rows.groupBy(clean_payment_type().alias("payment_type"))
             .agg(F.count(F.lit(1)).alias("rows_cnt"))
             .orderBy(F.col("rows_cnt").desc(), F.col("payment_type").asc()))

@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import uuid
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -140,6 +139,10 @@ STAR_TABLES = ["category_translation", "customers", "sellers", "products", "orde
                "order_items", "order_payments", "order_reviews"]
 
 
+#: Raise it when a change of code changes what the stored star contains.
+STAR_VERSION = 2
+
+
 def export_fingerprint(spark: SparkSession, folder: str) -> str:
     """A digest of the export files' paths, sizes and modification times.
 
@@ -155,25 +158,9 @@ def export_fingerprint(spark: SparkSession, folder: str) -> str:
     files = parts[0]
     for part in parts[1:]:
         files = files.unionByName(part)
-    listing = sorted(tuple(str(v) for v in r) for r in files.collect())
-    return hashlib.sha256((repr(listing) + _code_digest()).encode()).hexdigest()[:32]
-
-
-def _code_digest() -> str:
-    """Digest of the modules that decide what the stored star contains.
-
-    A stored star is reused only by the same code: any change to staging,
-    keys, dimensions, the fact, measures or schemas gives a new folder.
-    """
-    package = Path(__file__).resolve().parents[1]
-    modules = ["schemas.py", "sources/exports.py", "functions/measures.py",
-               "operators/dedup.py", "operators/staging.py", "operators/keys.py",
-               "operators/joins.py", "operators/dimensions.py", "operators/fact.py",
-               "plans/star.py"]
-    digest = hashlib.sha256()
-    for module in modules:
-        digest.update((package / module).read_bytes())
-    return digest.hexdigest()
+    found = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*files.columns).cast(
+        "decimal(38,0)")).alias("total")).first()  # one row, however many files
+    return hashlib.sha256(f"{STAR_VERSION} {found['n']} {found['total']}".encode()).hexdigest()[:32]
 
 
 def _stored_star(spark: SparkSession, folder: str) -> Star:
@@ -198,15 +185,17 @@ def cached_star(spark: SparkSession, folder: str) -> Star:
 
     Tables are written below the session's ``spark.checkpoint.dir`` (shared
     storage on a cluster) in a folder named by a fingerprint of the export
-    files, so later sessions over unchanged exports reuse them.  A build goes
+    files, so later sessions over unchanged exports reuse them and a change within
+    one session is seen.  A build goes
     to its own folder and is announced by a marker written last, so a reader
     never sees a half-written star.
     """
     key = (id(spark), folder.rstrip("/"))
+    fingerprint = export_fingerprint(spark, folder)
     entry = _CACHE.get(key)
-    if entry is not None and entry[0] is spark:
-        return entry[1]
-    base = f"{checkpoint_root(spark)}/marketlake/star/{export_fingerprint(spark, folder)}"
+    if entry is not None and entry[0] is spark and entry[1] == fingerprint:
+        return entry[2]
+    base = f"{checkpoint_root(spark)}/marketlake/star/{fingerprint}"
     build = _completed_build(spark, base)
     if build is None:
         build = f"{base}/build-{uuid.uuid4().hex}"
@@ -214,7 +203,7 @@ def cached_star(spark: SparkSession, folder: str) -> Star:
         (spark.createDataFrame([(build,)], "build string").coalesce(1)
          .write.mode("append").parquet(f"{base}/_complete"))
     star = _stored_star(spark, build)
-    _CACHE[key] = (spark, star)
+    _CACHE[key] = (spark, fingerprint, star)
     return star
 
 

@@ -12,7 +12,6 @@ files over tasks; the per-record typing and validation are JVM expressions.
 
 from __future__ import annotations
 
-import csv
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -59,9 +58,28 @@ def split_records(text: str) -> list[str]:
 
 
 def split_fields(record: str) -> list[str]:
-    """Fields of one record; doubled quotes inside quoted fields become one quote."""
-    rows = list(csv.reader([record]))
-    return rows[0] if rows else []
+    """Fields of one record; doubled quotes inside quoted fields become one quote.
+
+    Any record has fields: a quote within an unquoted field is ordinary text, text after a closing
+    quote belongs to the field, and a quote that never closes takes the rest of the record.
+    """
+    fields, at = [], 0
+    while record:
+        text = []
+        if record.startswith('"', at):
+            at += 1
+            while (end := record.find('"', at)) >= 0 and record.startswith('"', end + 1):
+                text.append(record[at:end + 1])
+                at = end + 2
+            end = end if end >= 0 else len(record)
+            text.append(record[at:end])
+            at = end + 1
+        comma = record.find(",", at)
+        fields.append("".join(text) + record[at:comma if comma >= 0 else len(record)])
+        if comma < 0:
+            break
+        at = comma + 1
+    return fields
 
 
 def file_records(text: str, columns: list[str]) -> list[dict]:
@@ -69,7 +87,7 @@ def file_records(text: str, columns: list[str]) -> list[dict]:
 
     The header names the columns; when it holds exactly the declared names in
     any order, fields are reordered to the declared order.  Otherwise every
-    record keeps its fields as written and will fail the field-count check.
+    record is malformed and has no fields.
     """
     records = split_records(text)
     if not records:
@@ -82,7 +100,7 @@ def file_records(text: str, columns: list[str]) -> list[dict]:
         if order is not None and len(fields) == len(columns):
             fields = [fields[j] for j in order]
         elif order is None:
-            fields = fields + [None]  # never the declared count: header did not match
+            fields = []
         out.append({"record_no": i, "raw_record": raw, "fields": fields})
     return out
 
@@ -111,9 +129,9 @@ def records(files: DataFrame) -> DataFrame:
 
 # --- typing -----------------------------------------------------------------------
 
-_INT = r"^[+-]?[0-9]+$"
-_MONEY = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_INT = r"^[+-]?[0-9]+\z"
+_MONEY = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _field(i: int) -> Column:

@@ -29,6 +29,7 @@ def csv_stream(spark: SparkSession, dropzone: str, table: str, archive: str,
     schema = T.StructType(RAW_SCHEMAS[table].fields + [T.StructField(CORRUPT, T.StringType())])
     reader = (spark.readStream.schema(schema)
               .option("header", True)
+              .option("enforceSchema", False)  # columns in another order are an error
               .option("multiLine", table == "order_reviews")
               .option("escape", '"')
               .option("mode", "PERMISSIVE")

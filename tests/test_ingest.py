@@ -85,3 +85,20 @@ def test_every_record_lands_in_exactly_one_output_and_only_once(spark, scratch,
     assert good + bad == total
     keys = ingest.landed_rows(spark, scratch, "order_reviews").select("file_name", "record_no")
     assert keys.distinct().count() == keys.count()
+
+
+def test_any_record_has_fields_and_short_headers_none():
+    # made-up records with stray marks
+    long = "x" * 200_000
+    assert L.split_fields(f'a\rb,{long},c"d"') == ["a\rb", long, 'c"d"']
+    assert L.split_fields('"a,""b""\nc",,"open, end') == ['a,"b"\nc', "", "open, end"]
+    assert L.split_fields("") == []
+    assert L.file_records("a,b\n1,2\n", ["a", "b", "c"])[0]["fields"] == []
+
+
+def test_numbers_end_where_the_field_ends(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+    rows = spark.createDataFrame([("1",), ("1\n",)], "v string")
+    found = rows.select(L._typed(F.col("v"), T.IntegerType())[1].alias("ok")).collect()
+    assert [r["ok"] for r in found] == [True, False]

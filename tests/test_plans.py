@@ -52,18 +52,12 @@ def test_first_row_per_key_is_limited_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan(staged)
 
 
-def test_small_side_broadcasts_only_under_the_bound(spark):
-    from marketlake.operators.joins import small_side
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        lookup = spark.range(10).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in plan(big.join(small_side(lookup, max_rows=10), "k"))
-        assert "BroadcastHashJoin" not in plan(big.join(small_side(lookup, max_rows=9), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+def test_null_counts_read_the_table_once(spark, data_dir):
+    from marketlake.operators.quality import null_counts
+    orders = spark.read.parquet(str(data_dir / "sf0.001" / "market_orders.parquet"))
+    counts = null_counts(orders, ["order_id", "customer_id", "order_status"])
+    assert plan(counts).count("FileScan") == 1
+    assert [r["column_name"] for r in counts.collect()] == ["order_id", "customer_id", "order_status"]
 
 
 def test_item_dedup_reuses_the_order_partitioning(spark, data_dir):
