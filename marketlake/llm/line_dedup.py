@@ -39,35 +39,27 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
 
 
-def _cut(line: Column, shingle: str) -> Column:
-    """What the pattern's first group captures at each match.
-
-    One pass writes the captures with a mark behind each, and the marks divide them; extracting
-    all matches would copy the line for each.  What a line has between matches is kept as well.
-    """
-    return F.split(F.regexp_replace(line, shingle, "$1\x01"), "\x01")
-
-
 def _shingles(line: str) -> Column:
     """Hashes of all character shingles of a line, each once; the last ones are shorter."""
-    every = _cut(F.lower(line), rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}})).")
+    every = F.regexp_extract_all(F.lower(line), F.lit(rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))."), F.lit(1))
     return F.array_distinct(F.transform(every, lambda s: F.hash(s)))
 
 
-def _signature_hashes(line: Column) -> Column:
-    return F.transform(_cut(F.lower(line), _SIGNATURE_SHINGLE), lambda s: F.xxhash64(s))
-
+def _band_keys(lines: DataFrame) -> DataFrame:
+    """The keys of each distinct line's bands (line_id, keys), from lines (line, line_id).
 
-def _band_keys(hashes: Column) -> Column:
-    """The keys of a line's bands: ROWS minima of differently permuted hashes in each."""
+    Every shingle is a row, and a band's key holds ROWS minima of differently permuted hashes, so
+    each task has reduced a line to its minima before anything is shuffled.
+    """
     # The golden ratio spreads the masks' leading bits, so each makes another shingle the least.
     masks = [(k * 0x9E3779B97F4A7C15 + 0x1234567) % 2**64 - 2**63 for k in range(1, BANDS * ROWS + 1)]
-
-    def least(mask: int) -> Column:
-        return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(mask))))
-
-    return F.array(*[F.xxhash64(F.lit(b), *[least(m) for m in masks[b * ROWS:(b + 1) * ROWS]])
-                     for b in range(BANDS)])
+    shingles = F.regexp_extract_all(F.lower("line"), F.lit(_SIGNATURE_SHINGLE), F.lit(1))
+    hashes = lines.select("line_id", F.explode(shingles).alias("shingle")).select(
+        "line_id", F.xxhash64("shingle").alias("hash"))
+    minima = hashes.groupBy("line_id").agg(*[
+        F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(masks)])
+    return minima.select("line_id", F.array(*[
+        F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]).alias("keys"))
 
 
 def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -95,31 +87,35 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of line_ids that connect all distinct lines (line, line_id) that are similar.
+    """Components (node, component) of the distinct lines (line, line_id) that are similar.
 
-    A band with two lines is one pair.  In a band with more, each line is compared with the first;
-    only lines that this leaves unlinked are compared with all others of the band.
+    Lines that share a band are compared with the band's first line.  Where that leaves lines of a
+    band in different components, they are compared across those components.  Pairs within a
+    component can't change it, so a large group of near copies never means all its pairs.
     """
-    keyed = lines.select("line_id", _signature_hashes(F.col("line")).alias("hashes"))
-    keyed = keyed.select("line_id", _band_keys(F.col("hashes")).alias("keys"))
-    keyed = keyed.groupBy("line_id").agg(F.first("keys").alias("keys")).checkpoint()
+    keyed = _band_keys(lines).checkpoint()
     exploded = keyed.select("line_id", F.explode("keys").alias("key"))
     shared = exploded.groupBy("key").agg(
         F.count("*").alias("n"), F.min("line_id").alias("a"), F.max("line_id").alias("b"))
     shared = shared.where("n > 1").checkpoint()
     several = shared.where("n > 2").select("key", "a")
-    crowded = _likely(exploded, "key", several).join(several, "key").where(
-        "line_id > a").select("key", "a", F.col("line_id").alias("b")).checkpoint()
+    crowded = _likely(exploded, "key", several).join(several, "key").select(
+        "key", "a", F.col("line_id").alias("b")).where("a != b").checkpoint()
     pairs = shared.where("n = 2").select("a", "b").union(crowded.select("a", "b")).distinct()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct().checkpoint()
     texts = _likely(lines, "line_id", wanted).join(wanted, "line_id").groupBy(
         "line_id").agg(F.first("line").alias("line")).checkpoint()
-    linked = _verified(pairs, texts).checkpoint()
-    unlinked = crowded.join(linked, ["a", "b"], "left_anti").select("key", F.col("b").alias("one"))
-    others = crowded.select("key", F.col("b").alias("other"))
-    rest = unlinked.join(others, "key").where("one != other").select(
-        F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
-    return linked.union(_verified(rest, texts))
+    component = connected_components(_verified(pairs, texts))
+
+    placed = crowded.select("key", "b").join(
+        component.withColumnRenamed("node", "b"), "b", "left").select(
+        "key", "b", F.coalesce("component", "b").alias("of"))
+    apart = placed.groupBy("key").agg(F.min("of").alias("low"), F.max("of").alias("high")).where(
+        "low < high").select("key")
+    one = placed.join(apart, "key").checkpoint()
+    rest = one.alias("x").join(one.alias("y"), "key").where("x.b < y.b and x.of != y.of").select(
+        F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
+    return connected_components(component.toDF("b", "a").select("a", "b").union(_verified(rest, texts)))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -128,7 +124,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     The first line of each component in the order of the rows stays.  Blank lines always stay.
     """
     lines = document_lines(docs)
-    component = connected_components(similar_lines(lines.select("line", "line_id")))
+    component = similar_lines(lines.select("line", "line_id"))
     distinct = lines.groupBy("line_id").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "place")).alias("first"))
     grouped = distinct.join(component.withColumnRenamed("node", "line_id"), "line_id", "left")
