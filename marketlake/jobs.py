@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a session and an export folder and returns a DataFrame.
 
 The export folder holds one Parquet file per raw export (``customers.parquet``,
-``market_orders.parquet`` and so on).  Report jobs share one star schema per
+``market_orders.parquet`` and so on).  Jobs on staging tables and dimensions read
+only the exports that these depend on.  Report jobs share one star schema per
 session and folder (see :func:`marketlake.plans.star.cached_star`); jobs that
 write (refresh, publish, streams) work under a new folder below the
 session's ``spark.checkpoint.dir``.
@@ -12,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators import dimensions
 from marketlake.operators import fact as fact_ops
 from marketlake.operators import quality
 from marketlake.plans import analytics, approximate, reports
-from marketlake.plans.star import cached_staging, cached_star
+from marketlake.plans.star import ExportStaging, cached_star
 from marketlake.session import new_warehouse_root
 from marketlake.sources.exports import read_exports
 
@@ -28,82 +30,83 @@ def _star(spark: SparkSession, folder: str):
 
 def stage_category_translation(spark: SparkSession, folder: str) -> DataFrame:
     """Staged category translations."""
-    return cached_staging(spark, folder).category_translation
+    return ExportStaging(spark, folder).category_translation
 
 
 def stage_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Staged customers."""
-    return cached_staging(spark, folder).customers
+    return ExportStaging(spark, folder).customers
 
 
 def stage_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """Staged sellers."""
-    return cached_staging(spark, folder).sellers
+    return ExportStaging(spark, folder).sellers
 
 
 def stage_products(spark: SparkSession, folder: str) -> DataFrame:
     """Staged products."""
-    return cached_staging(spark, folder).products
+    return ExportStaging(spark, folder).products
 
 
 def stage_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Staged orders."""
-    return cached_staging(spark, folder).orders
+    return ExportStaging(spark, folder).orders
 
 
 def stage_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Staged order items."""
-    return cached_staging(spark, folder).order_items
+    return ExportStaging(spark, folder).order_items
 
 
 def stage_order_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Staged payments."""
-    return cached_staging(spark, folder).order_payments
+    return ExportStaging(spark, folder).order_payments
 
 
 def stage_order_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Staged reviews."""
-    return cached_staging(spark, folder).order_reviews
+    return ExportStaging(spark, folder).order_reviews
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar dimension of a first load."""
-    return _star(spark, folder).dim_date
+    return dimensions.dim_date(ExportStaging(spark, folder).orders)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension of a first load."""
-    return _star(spark, folder).dim_customer
+    return dimensions.dim_customer(ExportStaging(spark, folder).customers)
 
 
 def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
     """Seller dimension of a first load."""
-    return _star(spark, folder).dim_seller
+    return dimensions.dim_seller(ExportStaging(spark, folder).sellers)
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Product dimension of a first load."""
-    return _star(spark, folder).dim_product
+    staging = ExportStaging(spark, folder)
+    return dimensions.dim_product(staging.products, staging.category_translation)
 
 
 def dim_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """Order status dimension of a first load."""
-    return _star(spark, folder).dim_order_status
+    return dimensions.dim_order_status(ExportStaging(spark, folder).orders)
 
 
 def dim_payment_type(spark: SparkSession, folder: str) -> DataFrame:
     """Payment type dimension of a first load."""
-    return _star(spark, folder).dim_payment_type
+    return dimensions.dim_payment_type(ExportStaging(spark, folder).order_payments)
 
 
 def last_payment_per_order(spark: SparkSession, folder: str) -> DataFrame:
     """Per order, the payment with the highest sequence number."""
-    return fact_ops.last_payment(cached_staging(spark, folder).order_payments)
+    return fact_ops.last_payment(ExportStaging(spark, folder).order_payments)
 
 
 def latest_review_per_order(spark: SparkSession, folder: str) -> DataFrame:
     """Per order, the review answered last."""
-    return fact_ops.latest_review(cached_staging(spark, folder).order_reviews)
+    return fact_ops.latest_review(ExportStaging(spark, folder).order_reviews)
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,12 +269,12 @@ def repeat_customer_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Items plus freight against payments, per staged order."""
-    return analytics.payment_reconciliation(cached_staging(spark, folder))
+    return analytics.payment_reconciliation(ExportStaging(spark, folder))
 
 
 def orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Staged orders per status."""
-    return analytics.orders_by_status(cached_staging(spark, folder))
+    return analytics.orders_by_status(ExportStaging(spark, folder))
 
 
 def late_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,12 +289,12 @@ def review_score_by_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_response_time(spark: SparkSession, folder: str) -> DataFrame:
     """Answered reviews and answer time per month."""
-    return analytics.review_response_time(cached_staging(spark, folder))
+    return analytics.review_response_time(ExportStaging(spark, folder))
 
 
 def review_text_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Comment presence and length per score."""
-    return analytics.review_text_stats(cached_staging(spark, folder))
+    return analytics.review_text_stats(ExportStaging(spark, folder))
 
 
 def seller_key_metrics(spark: SparkSession, folder: str) -> DataFrame:

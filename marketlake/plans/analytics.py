@@ -174,20 +174,19 @@ def review_text_stats(staging: Staging) -> DataFrame:
 def seller_key_metrics(star) -> DataFrame:
     """Per seller: item rows, orders, revenue, AOV and late-delivery rate.
 
-    A seller may carry a large share of all rows; every measure here is a
-    partial aggregate (the distinct count is split on (seller, order)), so the
-    large seller is combined map-side before any shuffle.
+    A seller may carry a large share of all rows, so rows are grouped by the
+    seller's key first (the distinct count is split on (seller, order)) and
+    only one row per seller is joined to the dimension.
     """
-    rows = star.fact.join(star.dim_seller.select("seller_sk", "seller_id", "seller_state"),
-                          "seller_sk")
     dated = F.col("delivered_customer_ts").isNotNull() & F.col("estimated_delivery_ts").isNotNull()
-    out = rows.groupBy("seller_id", "seller_state").agg(
+    out = star.fact.groupBy("seller_sk").agg(
         F.count(F.lit(1)).alias("items_cnt"),
         F.countDistinct("order_id").alias("total_orders"),
         sum_money(gmv_line(), 18).alias("gross_revenue"),
         F.count_if(dated).alias("__dated"),
         F.count_if(dated & (days_late() > 0)).alias("__late"))
-    return out.select(
+    sellers = star.dim_seller.select("seller_sk", "seller_id", "seller_state")
+    return out.join(sellers, "seller_sk").select(
         "seller_id", "seller_state", "items_cnt", "total_orders", "gross_revenue",
         ratio_or_zero(F.col("gross_revenue"), F.col("total_orders"), 2, num_scale=2).alias("aov"),
         ratio(F.col("__late") * 100, F.col("__dated"), 2, precision=10).alias("late_rate_pct"))

@@ -35,21 +35,20 @@ def order_features(star) -> DataFrame:
     products = star.dim_product.select("product_sk", category().alias("category"))
     sellers = star.dim_seller.select("seller_sk", "seller_id", "seller_state")
     customers = star.dim_customer.select("customer_sk", "customer_state")
-    rows = (star.fact.join(products, "product_sk").join(sellers, "seller_sk")
-            .join(customers, "customer_sk"))
     zero = F.lit(0).cast("decimal(18,2)")
-    per_order = rows.groupBy("order_id").agg(
+    per_order = star.fact.groupBy("order_id").agg(
         F.first("order_purchase_ts").alias("purchase_ts"),
         F.first("delivered_customer_ts").alias("delivered_ts"),
         F.first("estimated_delivery_ts").alias("estimated_ts"),
         F.first("review_score").alias("review_score"),
-        F.first("customer_state").alias("customer_state"),
-        F.min_by("seller_id", "order_item_id").alias("seller_id"),
-        F.min_by("seller_state", "order_item_id").alias("seller_state"),
-        F.min_by("category", "order_item_id").alias("category"),
+        F.first("customer_sk").alias("customer_sk"),
+        F.min_by("seller_sk", "order_item_id").alias("seller_sk"),
+        F.min_by("product_sk", "order_item_id").alias("product_sk"),
         F.count(F.lit(1)).alias("items"),
         F.sum(F.coalesce("item_price", zero)).cast("double").alias("price"),
         F.sum(F.coalesce("freight_value", zero)).cast("double").alias("freight"))
+    per_order = (per_order.join(products, "product_sk").join(sellers, "seller_sk")
+                 .join(customers, "customer_sk").drop("product_sk", "seller_sk", "customer_sk"))
     promised = seconds_between("purchase_ts", "estimated_ts") / SECONDS_PER_DAY
     return per_order.select(
         "*",
@@ -89,20 +88,26 @@ def time_split(df: DataFrame, ts: str, share: float = 0.8) -> tuple[DataFrame, D
 def target_mean(train: DataFrame, key: str, target: str, name: str, weight: float = 20.0):
     """Smoothed mean of ``target`` per ``key`` on training rows, and the global mean.
 
-    Keys seen rarely shrink towards the global mean, unseen keys get it.
+    Keys seen rarely shrink towards the global mean, unseen keys get it.  The
+    weight behind each mean, rows and smoothing, is in ``<name>_weight``.
     """
     overall = train.agg(F.avg(target).alias("__mu"))
     per_key = (train.groupBy(key).agg(F.sum(target).alias("__s"), F.count(F.lit(1)).alias("__n"))
                .transform(lambda d: attach_one_row(d, overall))
                .select(key, ((F.col("__s") + weight * F.col("__mu")) / (F.col("__n") + weight))
-                       .alias(name)))
+                       .alias(name), (F.col("__n") + weight).alias(f"{name}_weight")))
     return per_key, overall
 
 
 def with_target_mean(df: DataFrame, per_key: DataFrame, overall: DataFrame, key: str,
-                     name: str) -> DataFrame:
+                     name: str, own: str | None = None) -> DataFrame:
+    """Add each row's target mean.  ``own`` names the target column of rows that the means were
+    taken from: a row's own target is then left out of its mean, so it can't predict itself."""
+    weight, mean = F.col(f"{name}_weight"), F.col(name)
+    if own:
+        mean = (mean * weight - F.col(own)) / (weight - 1)
     return (attach_one_row(df.join(per_key, key, "left"), overall)
-            .withColumn(name, F.coalesce(F.col(name), F.col("__mu"))).drop("__mu"))
+            .withColumn(name, F.coalesce(mean, F.col("__mu"))).drop("__mu", f"{name}_weight"))
 
 
 NUMERIC = ["promised_days", "no_estimate", "month", "dow", "hour", "items", "log_price",
@@ -141,7 +146,7 @@ def late_delivery_classifier(star) -> FittedModel:
                              .cast("double")))
     train, test = time_split(delivered, "purchase_ts")
     per_seller, overall = target_mean(train, "seller_id", "label", "seller_late_rate")
-    train = with_target_mean(train, per_seller, overall, "seller_id", "seller_late_rate")
+    train = with_target_mean(train, per_seller, overall, "seller_id", "seller_late_rate", "label")
     test = with_target_mean(test, per_seller, overall, "seller_id", "seller_late_rate")
     positives = train.agg(F.avg("label").alias("p"))
     train = attach_one_row(train, positives).withColumn(
@@ -185,11 +190,11 @@ def review_score_model(star) -> FittedModel:
     seller_mean, overall = target_mean(train, "seller_id", "label", "seller_score")
     category_mean, _ = target_mean(train, "category", "label", "category_score")
 
-    def prepared(df: DataFrame) -> DataFrame:
-        df = with_target_mean(df, seller_mean, overall, "seller_id", "seller_score")
-        return with_target_mean(df, category_mean, overall, "category", "category_score")
+    def prepared(df: DataFrame, own: str | None = None) -> DataFrame:
+        df = with_target_mean(df, seller_mean, overall, "seller_id", "seller_score", own)
+        return with_target_mean(df, category_mean, overall, "category", "category_score", own)
 
-    train, test = prepared(train), prepared(test)
+    train, test = prepared(train, "label"), prepared(test)
     late = F.greatest(F.col("delay_days"), F.lit(0.0))
     extra = {"late_days": late, "late_flag": (late > 0).cast("double")}
     for name, col in extra.items():

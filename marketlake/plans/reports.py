@@ -53,9 +53,18 @@ def _with_customer(star, cols: list[str]) -> DataFrame:
     return star.fact.join(star.dim_customer.select("customer_sk", *cols), "customer_sk")
 
 
-def _with_category(star) -> DataFrame:
+def _with_category(star, rows: DataFrame | None = None) -> DataFrame:
+    """Fact rows, or rows already grouped by product, with the product's category."""
     products = star.dim_product.select("product_sk", category().alias("category"))
-    return star.fact.join(products, "product_sk")
+    return (star.fact if rows is None else rows).join(products, "product_sk")
+
+
+def _sold_by_category(star, amount: Column, precision: int) -> DataFrame:
+    """Item rows and a sum per category; products are summed first, so only totals are joined."""
+    per_product = star.fact.groupBy("product_sk").agg(
+        F.count(F.lit(1)).alias("items"), sum_money(amount, 28).alias("amount"))
+    return _with_category(star, per_product).groupBy("category").agg(
+        F.sum("items").alias("items"), sum_money(F.col("amount"), precision).alias("amount"))
 
 
 def _one_row_total(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -85,9 +94,9 @@ def kpi_sales_by_state(star) -> DataFrame:
 def kpi_top_categories(star) -> DataFrame:
     """Item rows and item revenue without freight per category, largest first."""
     zero = F.lit(0).cast(T.DecimalType(18, 2))
-    return (_with_category(star).groupBy("category")
-            .agg(F.count(F.lit(1)).alias("items_sold"),
-                 sum_money(F.coalesce(F.col("item_price"), zero), 28).alias("revenue_items"))
+    return (_sold_by_category(star, F.coalesce(F.col("item_price"), zero), 28)
+            .select("category", F.col("items").alias("items_sold"),
+                    F.col("amount").alias("revenue_items"))
             .orderBy(F.col("revenue_items").desc(), F.col("category").asc()))
 
 
@@ -152,9 +161,8 @@ def delivery_by_state(star) -> DataFrame:
 
 def top_categories_share(star) -> DataFrame:
     """GMV with freight per category and its percentage of the total (NULL if the total is 0)."""
-    base = (_with_category(star).groupBy("category")
-            .agg(sum_money(gmv_line(), 18).alias("gmv_brl"),
-                 F.count(F.lit(1)).alias("items_cnt")))
+    base = _sold_by_category(star, gmv_line(), 18).select(
+        "category", F.col("amount").alias("gmv_brl"), F.col("items").alias("items_cnt"))
     return (_one_row_total(base, F.sum("gmv_brl"), "__total")
             .select("category", "gmv_brl",
                     ratio(F.col("gmv_brl") * 100, F.col("__total"), 2, num_scale=2, den_scale=2,

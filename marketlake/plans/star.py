@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,49 @@ from marketlake.operators.staging import Staging, stage_all
 from marketlake.plans.concurrent import run_together
 from marketlake.schemas import EXPORT_FILE_NAMES
 from marketlake.session import checkpoint_root
-from marketlake.sources.exports import read_exports
+from marketlake.sources.exports import read_export, read_exports
+
+
+class ExportStaging:
+    """The staging tables of an export folder, each planned from the exports it depends on only.
+
+    Asking for ``sellers`` reads no other export; nothing is stored.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._raw = partial(read_export, spark, folder)
+
+    @cached_property
+    def category_translation(self) -> DataFrame:
+        return st.stage_category_translation(self._raw("category_translation"))
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return st.stage_customers(self._raw("customers"))
+
+    @cached_property
+    def sellers(self) -> DataFrame:
+        return st.stage_sellers(self._raw("sellers"))
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return st.stage_products(self._raw("products"))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return st.stage_orders(self._raw("orders"), self.customers)
+
+    @cached_property
+    def order_items(self) -> DataFrame:
+        return st.stage_order_items(self._raw("order_items"), self.orders, self.products, self.sellers)
+
+    @cached_property
+    def order_payments(self) -> DataFrame:
+        return st.stage_order_payments(self._raw("order_payments"), self.orders)
+
+    @cached_property
+    def order_reviews(self) -> DataFrame:
+        return st.stage_order_reviews(self._raw("order_reviews"), self.orders)
 
 
 @dataclass
@@ -205,8 +248,3 @@ def cached_star(spark: SparkSession, folder: str) -> Star:
     star = _stored_star(spark, build)
     _CACHE[key] = (spark, fingerprint, star)
     return star
-
-
-def cached_staging(spark: SparkSession, folder: str) -> Staging:
-    """The persisted staging tables of an export folder (see :func:`cached_star`)."""
-    return cached_star(spark, folder).staging

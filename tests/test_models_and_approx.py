@@ -72,3 +72,14 @@ def test_forecast_covers_the_next_four_weeks(star):
     last = star.fact.agg(F.max(F.to_date("order_purchase_ts"))).first()[0]
     assert len(days) == 28 and (days[0] - last).days == 1
     assert fitted.metric < fitted.baseline
+
+
+def test_a_training_row_does_not_enter_its_own_target_mean(spark):
+    from marketlake.plans.models import target_mean, with_target_mean
+    rows = spark.createDataFrame([("a", 1.0), ("a", 0.0), ("b", 1.0)], "key string, label double")
+    means, overall = target_mean(rows, "key", "label", "mean", weight=3.0)
+    found = with_target_mean(rows, means, overall, "key", "mean", own="label")
+    assert found.columns == ["key", "label", "mean"]
+    got = {(r["key"], r["label"]): round(r["mean"], 6) for r in found.collect()}
+    # Overall mean 2/3 with weight 3: each mean is (the other rows' sum + 2) / (other rows + 3).
+    assert got == {("a", 1.0): 0.5, ("a", 0.0): 0.75, ("b", 1.0): round(2 / 3, 6)}

@@ -81,3 +81,25 @@ def test_item_dedup_reuses_the_order_partitioning(spark, data_dir):
 def test_report_filters_reach_the_fact_scan(star):
     text = plan(reports.kpi_sla(star))
     assert "PushedFilters: [IsNotNull(delivered_customer_ts)]" in text
+
+
+def test_a_staging_job_needs_only_its_own_export(spark, data_dir, scratch):
+    from marketlake import jobs
+    sellers = spark.read.parquet(str(data_dir / "sf0.001" / "sellers.parquet"))
+    sellers.write.parquet(f"{scratch}/sellers.parquet")
+    staged = jobs.stage_sellers(spark, scratch)
+    assert staged.count() == sellers.select("seller_id").dropna().distinct().count()
+    assert plan(staged).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("report, key", [
+    (analytics.seller_key_metrics, "seller_sk"), (reports.kpi_top_categories, "product_sk"),
+    (reports.top_categories_share, "product_sk")], ids=lambda x: getattr(x, "__name__", x))
+def test_fact_rows_are_grouped_before_a_dimension_is_joined(spark, star, report, key):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(report(star))
+        below_join = text.split("SortMergeJoin", 1)[1]
+        assert f"HashAggregate(keys=[{key}" in below_join
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
