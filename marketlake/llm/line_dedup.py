@@ -20,7 +20,8 @@ SIMILARITY = 0.8
 SHINGLE_CHARS = 5
 #: Shingles of the signature: longer, so that unrelated lines share hardly any.
 SIGNATURE_CHARS = 12
-#: A pair at the least similarity shares a band with a probability of 1 - (1 - 0.8**3)**9 = 99.8 %.
+#: A pair whose signature shingles are 80 % alike shares a band with a probability of
+#: 1 - (1 - 0.8**3)**9 = 99.8 %.
 BANDS, ROWS = 9, 3
 #: Bits of the bitmap that keeps rows without a partner out of a shuffle; 4 MB whatever the data.
 BITMAP_BITS = 1 << 25
@@ -91,7 +92,8 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
     Lines that share a band are compared with the band's first line.  Where that leaves lines of a
     band in different components, they are compared across those components.  Pairs within a
-    component can't change it, so a large group of near copies never means all its pairs.
+    component can't change it and are left out.  Many lines that share a long passage and differ in
+    the rest stay apart, though, and cost a comparison of each pair.
     """
     keyed = _band_keys(lines).checkpoint()
     exploded = keyed.select("line_id", F.explode("keys").alias("key"))
