@@ -19,9 +19,9 @@ from marketlake.llm.textspans import labelled, with_spans
 ASSIGN = (r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?[A-Za-z0-9+/_.=-]+")
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f]{24,}+"
-#: Candidates for the random-string model. An ordinary word has no digit; a number has no letter.
-TOKEN = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])"
-         r"[A-Za-z0-9+/_=-]{16,}+")
+#: Candidates for the random-string model. Without a letter it is a number or a ruled line: any order
+#: of digits is an ordinary number.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
 PATTERNS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "random": TOKEN}
 _VALUE = r"^(?i:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)"
 
@@ -83,7 +83,7 @@ def labelled_samples(docs: DataFrame, n_docs: int = 2000) -> DataFrame:
                     lambda m: F.regexp_extract(m, _VALUE, 1)),
         F.regexp_extract_all("text", F.lit(f"({ACCESS})"), F.lit(1)))
     plain = F.regexp_replace("text", f"{ASSIGN}|{ACCESS}|{HEX}", " ")
-    words = F.filter(F.split(plain, "[^A-Za-z0-9_-]+"), lambda w: w.rlike("^[A-Za-z_-]{4,64}$"))
+    words = F.filter(F.split(plain, "[^A-Za-z0-9+/_=-]+"), lambda w: w.rlike("^[A-Za-z+/_=-]{4,}$"))
     samples = F.concat(
         F.transform(F.filter(known, lambda v: (F.length(v) >= 16) & v.rlike("[0-9]")),
                     lambda v: F.struct(v.alias("token"), F.lit(True).alias("is_random"))),
