@@ -1,12 +1,9 @@
 """Lines that occur more than once, exactly or nearly, across all documents.
 
 Everything here is built-in SQL functions.  Equal lines are found by hash.  For nearly equal ones,
-each distinct line gets a MinHash signature over character shingles, cut into bands; lines that
-share a band are compared by the exact Jaccard similarity of all their short character shingles.
-Lines linked that way form components, and of each component only the first line stays.
-
-A signature looks at shingles that begin at a word (or at any character beyond U+0DFF, where
-scripts without spaces are), which is as selective as all shingles and several times cheaper.
+each distinct line gets a MinHash signature over its character shingles, cut into bands; lines that
+share a band are compared by the exact Jaccard similarity of the same shingles.  Lines linked that
+way form components, and of each component only the first line stays.
 """
 
 from __future__ import annotations
@@ -18,15 +15,11 @@ from marketlake.llm.components import connected_components
 
 SIMILARITY = 0.8
 SHINGLE_CHARS = 5
-#: Shingles of the signature: longer, so that unrelated lines share hardly any.
-SIGNATURE_CHARS = 12
-#: A pair whose signature shingles are 80 % alike shares a band with a probability of
-#: 1 - (1 - 0.8**3)**9 = 99.8 %.
-BANDS, ROWS = 9, 3
+#: A pair that is 80 % alike shares a band with a probability of 1 - (1 - 0.8**5)**16 = 99.8 %; one
+#: that is 10 % alike, as unrelated long lines may be, with 0.02 %.
+BANDS, ROWS = 16, 5
 #: Bits of the bitmap that keeps rows without a partner out of a shuffle; 4 MB whatever the data.
 BITMAP_BITS = 1 << 25
-_SIGNATURE_SHINGLE = (rf"(?=(\S.{{0,{SIGNATURE_CHARS - 1}}}))"
-                      r"(?:[\x21-\x{0DFF}]++|\S)\s*+")
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -49,16 +42,11 @@ def _shingles(line: str) -> Column:
 def _band_keys(lines: DataFrame) -> DataFrame:
     """The keys of each distinct line's bands (line_id, keys), from lines (line, line_id).
 
-    Every shingle is a row, and a band's key holds ROWS minima of differently permuted hashes, so
-    each task has reduced a line to its minima before anything is shuffled.
+    Every shingle is a row, and a band's key holds ROWS minima of independent hashes, so each task has reduced a line to its minima before anything is shuffled.
     """
-    # The golden ratio spreads the masks' leading bits, so each makes another shingle the least.
-    masks = [(k * 0x9E3779B97F4A7C15 + 0x1234567) % 2**64 - 2**63 for k in range(1, BANDS * ROWS + 1)]
-    shingles = F.regexp_extract_all(F.lower("line"), F.lit(_SIGNATURE_SHINGLE), F.lit(1))
-    hashes = lines.select("line_id", F.explode(shingles).alias("shingle")).select(
-        "line_id", F.xxhash64("shingle").alias("hash"))
+    hashes = lines.select("line_id", F.explode(_shingles("line")).alias("shingle"))
     minima = hashes.groupBy("line_id").agg(*[
-        F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(masks)])
+        F.min(F.xxhash64("shingle", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)])
     return minima.select("line_id", F.array(*[
         F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]).alias("keys"))
 
