@@ -1,7 +1,7 @@
 """Jobs over a folder of corpus tables: each applies one operator to a whole table.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic) and
-``benchmark`` (item_id, text), stored as Parquet.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), stored as Parquet.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import (class_model, decontamination, kneser_ney, line_dedup, pii, quality_rules,
-                            secrets, sentencepieces, simhash, toxicity)
+                            secrets, sentencepieces, simhash, spelling, token_alignment, toxicity,
+                            vector_links)
 from marketlake.session import checkpoint_root
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +97,21 @@ def trusted_text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log-probability under a class-based model of six sevenths of the corpus."""
     return class_model.score_corpus(read(spark, folder, "documents"), _held_out(7, 2))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and digests of every document's tokens under two tokenizers, aligned by byte."""
+    byte_level = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE)
+    found = token_alignment.align_tokens(read(spark, folder, "documents"), byte_level, tokenizer_file(),
+                                         digests_only=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's number of near duplicates and the group that they connect."""
+    return vector_links.linked_vectors(read(spark, folder, "embeddings"))
+
+
+def usual_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every repeated long word of the corpus with its usual form, one letter away."""
+    return spelling.spelling_variants(read(spark, folder, "documents"))
