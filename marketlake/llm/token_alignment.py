@@ -40,7 +40,7 @@ _PROBES = 16
 #: Groups with more links than this are reduced to distinct ids first.
 _CROWDED = 4096
 #: Characters of text handled at once, and tokens whose intervals are cut side by side.
-_BLOCK_CHARS = 4 << 20
+_BLOCK_CHARS = 1 << 20
 _BLOCK_TOKENS = 1 << 15
 
 
