@@ -10,6 +10,9 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +21,9 @@ from marketlake.operators import fact as fact_ops
 from marketlake.operators import quality
 from marketlake.plans import analytics, approximate, reports
 from marketlake.plans.star import ExportStaging, cached_star
+from marketlake.schemas import EXPORT_FILE_NAMES
 from marketlake.session import new_warehouse_root
-from marketlake.sources.exports import read_exports
+from marketlake.sources.exports import read_export, read_exports
 
 
 def _star(spark: SparkSession, folder: str):
@@ -136,6 +140,20 @@ def orphan_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_report(read_exports(spark, folder))
 
 
+def staging_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row accounted for: staged, or why staging drops it."""
+    from marketlake.operators.load_audit import staging_load_audit as audit
+    return audit(read_exports(spark, folder))
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every raw table as CSV, read it back and compare, repeats counted."""
+    from marketlake.session import scratch_dir
+    from marketlake.sources import exact_csv
+    raw = {name: read_export(spark, folder, table) for table, name in EXPORT_FILE_NAMES.items()}
+    return exact_csv.round_trip_report(raw, scratch_dir(spark, "csv"))
+
+
 # --- KPI views ------------------------------------------------------------------
 
 def kpi_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,6 +335,18 @@ def category_monthly_rank(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.category_monthly_rank(_star(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of products that an order holds, with its lift."""
+    from marketlake.plans.baskets import bought_together
+    return bought_together(ExportStaging(spark, folder).order_items)
+
+
+def shipping_lane_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance, freight and late deliveries per seller state and customer state."""
+    from marketlake.plans.shipping import shipping_lanes
+    return shipping_lanes(ExportStaging(spark, folder), read_export(spark, folder, "geolocation"))
+
+
 def untranslated_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Categories sold without an English name."""
     return analytics.untranslated_categories(_star(spark, folder))
@@ -432,6 +462,59 @@ def stream_dropzone_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return dropzone_summary(spark, f"{work}/warehouse")
 
 
+def load_landed_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the daily exports of all nine raw tables; record counts per file."""
+    from marketlake.plans import ingest
+    landed = spark.read.parquet(_export_file(folder, "landed_exports"))
+    return ingest.load_log(ingest.ingest_landed(spark, landed, new_warehouse_root(spark), strict_header=True))
+
+
+def _load_drop_zones(spark: SparkSession, folder: str, root: str) -> None:
+    from marketlake.plans.ingest import ingest_landed
+    ingest_landed(spark, spark.read.parquet(_export_file(folder, "landed_exports")), root, strict_header=True)
+    ingest_landed(spark, spark.read.parquet(_export_file(folder, "landed_files")), root)
+
+
+def _new_warehouse(spark: SparkSession, folder: str) -> str:
+    """The root of a warehouse whose raw tables hold the exports."""
+    from marketlake.plans.ingest import load_exports
+    root = new_warehouse_root(spark)
+    load_exports(spark, read_exports(spark, folder, list(EXPORT_FILE_NAMES)), root)
+    return root
+
+
+def daily_load_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly run: load all landed files, then refresh; the published fact with natural keys."""
+    from marketlake.plans import ingest, warehouse
+    root = _new_warehouse(spark, folder)
+    _load_drop_zones(spark, folder, root)
+    result = warehouse.refresh(spark, ingest.raw_tables(spark, root), root)
+    return warehouse.fact_with_natural_keys(result.star)
+
+
+def refresh_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales rows that a nightly run added, removed or changed, with the columns that differ."""
+    from marketlake.operators.changes import sales_changes
+    from marketlake.plans import ingest, warehouse
+    root = _new_warehouse(spark, folder)
+    before = warehouse.refresh(spark, ingest.raw_tables(spark, root), root)
+    _load_drop_zones(spark, folder, root)
+    after = warehouse.refresh(spark, ingest.raw_tables(spark, root), root)
+    # Both facts take the later dimensions: Spark treats two scans of a folder as one, whatever files
+    # it held when each was planned.
+    old = replace(before.star, dims=after.star.dims)
+    return sales_changes(*(warehouse.fact_with_natural_keys(star) for star in (old, after.star)))
+
+
+def warehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a new warehouse, then list its tables and views by name from another session."""
+    from marketlake.plans import ingest, warehouse
+    root = _new_warehouse(spark, folder)
+    name = f"w{uuid.uuid4().hex[:12]}_"
+    warehouse.refresh(spark, ingest.raw_tables(spark, root), root, catalog=name)
+    return warehouse.catalog_contents(spark.newSession(), name)
+
+
 # --- streams -----------------------------------------------------------------------------
 
 def _export_file(folder: str, name: str) -> str:

@@ -2,7 +2,7 @@
 
 Layout (every table is a Parquet folder)::
 
-    <root>/raw/<table>/                      raw rows as landed (append-only)
+    <root>/raw/<table>/run_id=<run>/         raw rows as landed, one folder per load
     <root>/staging/runs/<run>/<table>/       one folder per staging run
     <root>/mart/dim_<name>/                  insert-only dimensions (append-only)
     <root>/mart/runs/<run>/fact_sales/       one fact version per refresh
@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,10 @@ from marketlake.operators.fact import Dimensions, fact_sales
 from marketlake.operators.quality import staging_audit, star_audit
 from marketlake.operators.staging import Staging
 from marketlake.plans.concurrent import run_together
+from marketlake.plans.kpi_views import KPI_VIEW_SQL
 from marketlake.plans.reports import register_views
 from marketlake.plans.star import Star, stage_and_store
-from marketlake.schemas import RAW_SCHEMAS, STAGING_TABLES, STAR_SCHEMAS
+from marketlake.schemas import RAW_FILE_COLUMNS, RAW_SCHEMAS, STAGING_TABLES, STAR_SCHEMAS
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -49,6 +51,10 @@ DIMENSIONS = ["dim_date", "dim_customer", "dim_seller", "dim_product", "dim_orde
               "dim_payment_type"]
 
 
+#: The run of the tables as first created, without rows.
+FIRST_RUN = "0"
+
+
 class AuditFailed(RuntimeError):
     """A run broke a key, NOT NULL or foreign-key rule and was not published."""
 
@@ -75,9 +81,14 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
 
 
 def ensure_layout(spark: SparkSession, root: str) -> None:
-    """Create the raw tables and dimensions as empty tables if absent; safe to repeat."""
-    targets = {f"raw/{t}": schema for t, schema in RAW_SCHEMAS.items()}
+    """Create all tables of the three layers, empty, if absent; safe to repeat.
+
+    The empty staging tables and fact belong to a run of their own, which is never published.
+    """
+    targets = {f"raw/{t}/run_id={FIRST_RUN}": schema for t, schema in RAW_SCHEMAS.items()}
     targets.update({f"mart/{d}": STAR_SCHEMAS[d] for d in DIMENSIONS})
+    targets.update({f"staging/runs/{FIRST_RUN}/{t}": RAW_SCHEMAS[t] for t in STAGING_TABLES})
+    targets[f"mart/runs/{FIRST_RUN}/fact_sales"] = STAR_SCHEMAS["fact_sales"]
 
     def create(path: str, schema: T.StructType):
         return lambda: spark.createDataFrame([], schema).write.mode("ignore").parquet(
@@ -291,9 +302,12 @@ class Refresh:
 
 
 def refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str,
-            order_buckets: int | None = None) -> Refresh:
+            order_buckets: int | None = None, catalog: str | None = None) -> Refresh:
     """Raw tables to staging, insert-only dimensions, a new fact and the KPI views.
 
+    ``catalog`` is the prefix under which :func:`register_catalog` names the warehouse's tables and
+    views; they then show the new run.
+
     ``order_buckets`` writes the order-level staging tables bucketed by
     ``order_id`` so the fact build joins them without shuffles (see
     :func:`marketlake.plans.star.stage_and_store`); results are the same.
@@ -304,6 +318,8 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     fact = load_fact(spark, staging, dims, root, run_id, co_partitioned=bool(order_buckets))
     star = Star(fact=fact, dims=dims, staging=staging)
     views = register_views(star)
+    if catalog is not None:
+        register_catalog(spark, root, catalog)
     return Refresh(run_id=run_id, staging_counts=counts, star=star, views=views)
 
 
@@ -354,32 +370,56 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def register_catalog(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
-    """Expose the warehouse to SQL: databases ``raw``, ``stg`` and ``dm`` (with ``prefix``).
+    """Name the warehouse's 24 tables and nine KPI views in the session's catalog.
 
-    Raw tables and dimensions are catalog tables over their folders (created
-    if absent, so this is safe to repeat); staging tables and the fact point
-    at the current published run, re-resolved on each call.
+    Databases ``raw``, ``stg`` and ``dm`` (with ``prefix``) are created if absent, and so is what they
+    hold, which every session of the catalog can query.  Raw tables gain the committed loads as
+    partitions; staging tables and the fact are pointed at the current published run, which the
+    views show without being defined again.  A session that read a table before needs ``REFRESH TABLE``.
     """
     ensure_layout(spark, root)
-    raw_db, stg_db, dm_db = f"{prefix}raw", f"{prefix}stg", f"{prefix}dm"
-    for db in (raw_db, stg_db, dm_db):
+    raw, stg, dm = (f"{prefix}{layer}" for layer in ("raw", "stg", "dm"))
+    for db in (raw, stg, dm):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/catalog/{db}.db'")
-    names = []
+    log = _read_or_none(spark, f"{root}/raw/_loaded_files")
+    loads = log.select("target_table", "run_id").distinct().collect() if log is not None else []
     for table, schema in RAW_SCHEMAS.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {raw_db}.{table} ({_ddl(schema)}) "
-                  f"USING parquet LOCATION '{root}/raw/{table}'")
-        names.append(f"{raw_db}.{table}")
-    for dim in DIMENSIONS:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {dm_db}.{dim} ({_ddl(STAR_SCHEMAS[dim])}) "
-                  f"USING parquet LOCATION '{root}/mart/{dim}'")
-        names.append(f"{dm_db}.{dim}")
-    published = {}
-    if current_run(spark, root, "staging") is not None:
-        published.update({(stg_db, t): df for t, df in current_tables(spark, root, "staging").items()})
-    if current_run(spark, root, "mart") is not None:
-        published.update({(dm_db, t): df for t, df in current_tables(spark, root, "mart").items()})
-    for (db, table), df in published.items():
-        view = f"{db}_{table}"
-        df.createOrReplaceTempView(view)
-        names.append(view)
-    return names
+        columns = _ddl(T.StructType([*schema.fields, *RAW_FILE_COLUMNS]))
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {raw}.{table} ({columns}, run_id string) "
+                  f"USING parquet PARTITIONED BY (run_id) LOCATION '{root}/raw/{table}'")
+        runs = " ".join(f"PARTITION (run_id='{r.run_id}')" for r in loads if r.target_table == table)
+        if runs:
+            spark.sql(f"ALTER TABLE {raw}.{table} ADD IF NOT EXISTS {runs}")
+    paths = {f"{dm}.{d}": (STAR_SCHEMAS[d], f"{root}/mart/{d}") for d in DIMENSIONS}
+    paths |= {f"{stg}.{t}": (RAW_SCHEMAS[t], path) for t, path in _current_paths(
+        spark, root, "staging", STAGING_TABLES).items()}
+    paths |= {f"{dm}.{t}": (STAR_SCHEMAS[t], path) for t, path in _current_paths(
+        spark, root, "mart", ["fact_sales"]).items()}
+    for name, (schema, path) in paths.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    for name, query in KPI_VIEW_SQL.items():
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {dm}.{name} AS {query.format(dm=dm)}")
+    return [*(f"{raw}.{t}" for t in RAW_SCHEMAS), *paths, *(f"{dm}.{v}" for v in KPI_VIEW_SQL)]
+
+
+def _current_paths(spark: SparkSession, root: str, layer: str, tables: list[str]) -> dict[str, str]:
+    """Where the current run of a layer keeps its tables; the empty first ones before any is published."""
+    run_id = current_run(spark, root, layer)
+    if run_id is None:
+        return {t: f"{root}/{layer}/runs/{FIRST_RUN}/{t}" for t in tables}
+    entries = manifest(spark, root, layer).where(F.col("run_id") == run_id).collect()
+    return {r["table_name"]: r["path"] for r in entries}
+
+
+def catalog_contents(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Row counts of everything that :func:`register_catalog` named, read by name from ``spark``."""
+    counts = []
+    for layer in ("raw", "stg", "dm"):
+        for found in spark.sql(f"SHOW TABLES IN {prefix}{layer}").where("NOT isTemporary").collect():
+            kind = "view" if found.tableName in KPI_VIEW_SQL else "table"
+            counts.append(spark.table(f"{prefix}{layer}.{found.tableName}").agg(
+                F.count("*").alias("row_count")).select(
+                F.lit(layer).alias("layer"), F.lit(found.tableName).alias("object_name"),
+                F.lit(kind).alias("kind"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)

@@ -53,6 +53,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("geolocation_lng", COORD), ("geolocation_city", S), ("geolocation_state", S)),
 }
 
+# What stored raw rows hold besides: the landed file and record they came from, NULL for exports.
+RAW_FILE_COLUMNS = [T.StructField("file_name", S), T.StructField("record_no", I)]
+
 # Name of each raw table in an export folder; the orders export lands as
 # "market_orders", every other table under its own name.
 EXPORT_FILE_NAMES: dict[str, str] = {

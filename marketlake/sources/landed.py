@@ -12,6 +12,7 @@ files over tasks; the per-record typing and validation are JVM expressions.
 
 from __future__ import annotations
 
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from marketlake.schemas import RAW_SCHEMAS
 
-LANDED_TARGETS = ("order_reviews", "order_payments")
+LANDED_TARGETS = tuple(RAW_SCHEMAS)
 
 RECORD_TYPE = T.ArrayType(T.StructType([
     T.StructField("record_no", T.IntegerType()),
@@ -31,30 +32,22 @@ RECORD_TYPE = T.ArrayType(T.StructType([
 BOM = "﻿"
 
 
+# A field: if it begins with a quote, all up to the closing one (or the end) belongs to it.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,\n]*+'
+_RECORD = re.compile(f"{_FIELD}(?:,{_FIELD})*+(?:\n|\\Z)")
+
+
 def split_records(text: str) -> list[str]:
-    """Records of a CSV text: line breaks inside double quotes do not end a record.
+    """Records of a CSV text: line breaks inside quoted fields do not end a record.
 
-    Terminators are LF or CR LF and are not part of the record; a final line
-    break does not start an empty record.  A leading byte-order mark is dropped.
+    Only a quote at the start of a field opens it; any other is ordinary text.  Terminators are LF or
+    CR LF and are not part of the record; a final line break does not start an empty record.  A
+    leading byte-order mark is dropped.
     """
-    if text.startswith(BOM):
-        text = text[1:]
-    lines = text.split("\n")
-    if lines and lines[-1] == "" and text.endswith("\n"):
-        lines.pop()
-    records: list[str] = []
-    buffer: list[str] = []
-    open_quote = False
-    for line in lines:
-        buffer.append(line)
-        if line.count('"') % 2:
-            open_quote = not open_quote
-        if not open_quote:
-            records.append("\n".join(buffer))
-            buffer = []
-    if buffer:
-        records.append("\n".join(buffer))
-    return [r[:-1] if r.endswith("\r") else r for r in records]
+    found = [m[0] for m in _RECORD.finditer(text, len(BOM) if text.startswith(BOM) else 0)]
+    if found and not found[-1]:
+        found.pop()
+    return [r.removesuffix("\n").removesuffix("\r") for r in found]
 
 
 def split_fields(record: str) -> list[str]:
@@ -82,18 +75,21 @@ def split_fields(record: str) -> list[str]:
     return fields
 
 
-def file_records(text: str, columns: list[str]) -> list[dict]:
+def file_records(text: str, columns: list[str], strict_header: bool = False) -> list[dict]:
     """Data records of one file with fields in ``columns`` order.
 
     The header names the columns; when it holds exactly the declared names in
-    any order, fields are reordered to the declared order.  Otherwise every
-    record is malformed and has no fields.
+    any order, fields are reordered to the declared order.  Otherwise, or if
+    ``strict_header`` asks for the declared order, every record is malformed
+    and has no fields.
     """
     records = split_records(text)
     if not records:
         return []
     header = split_fields(records[0])
     order = [header.index(c) for c in columns] if sorted(header) == sorted(columns) else None
+    if strict_header and header != columns:
+        order = None
     out = []
     for i, raw in enumerate(records[1:], start=1):
         fields = split_fields(raw)
@@ -105,24 +101,32 @@ def file_records(text: str, columns: list[str]) -> list[dict]:
     return out
 
 
-@F.pandas_udf(RECORD_TYPE)
-def _records_udf(content: pd.Series, target: pd.Series) -> pd.Series:
-    columns = {t: RAW_SCHEMAS[t].fieldNames() for t in LANDED_TARGETS}
-    return pd.Series([file_records(text, columns.get(t, [])) if text is not None else []
-                      for text, t in zip(content, target)])
+def _records_udf(strict_header: bool):
+    @F.pandas_udf(RECORD_TYPE)
+    def split(content: pd.Series, target: pd.Series) -> pd.Series:
+        columns = {t: RAW_SCHEMAS[t].fieldNames() for t in LANDED_TARGETS}
+        return pd.Series([file_records(text, columns.get(t, []), strict_header) if text is not None else []
+                          for text, t in zip(content, target)])
+    return split
 
 
 def earliest_landings(landed: DataFrame) -> DataFrame:
-    """One row per file name: its earliest landing (smallest landed_at, then file_id)."""
-    spec = Window.partitionBy("file_name").orderBy(F.col("landed_at").asc_nulls_last(),
-                                                   F.col("file_id").asc_nulls_last())
-    return landed.withColumn("__rn", F.row_number().over(spec)).where("__rn = 1").drop("__rn")
+    """One row per file name: its earliest landing (smallest landed_at, then file_id).
+
+    Landings are chosen by name, time and id alone; file texts stay where they are read.  A landing
+    has an id of its own.
+    """
+    order = F.struct(F.col("landed_at").isNull(), "landed_at", F.col("file_id").isNull(), "file_id")
+    first = landed.groupBy("file_name").agg(F.min(order).alias("first")).select(
+        "file_name", "first.landed_at", "first.file_id")
+    same = [landed[c].eqNullSafe(first[c]) for c in first.columns]
+    return landed.join(first, same[0] & same[1] & same[2], "left_semi")
 
 
-def records(files: DataFrame) -> DataFrame:
+def records(files: DataFrame, strict_header: bool = False) -> DataFrame:
     """Every data record of the given files: file, target, position, raw text and fields."""
-    exploded = files.select("file_name", "target_table", "landed_at",
-                            F.explode(_records_udf("content", "target_table")).alias("r"))
+    split = _records_udf(strict_header)("content", "target_table")
+    exploded = files.select("file_name", "target_table", "landed_at", F.explode(split).alias("r"))
     return exploded.select("file_name", "target_table", "landed_at", "r.record_no",
                            "r.raw_record", "r.fields")
 
@@ -130,7 +134,7 @@ def records(files: DataFrame) -> DataFrame:
 # --- typing -----------------------------------------------------------------------
 
 _INT = r"^[+-]?[0-9]+\z"
-_MONEY = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]{1,%d})?\z"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -140,12 +144,12 @@ def _field(i: int) -> Column:
     return F.when(value != "", value)
 
 
-def _typed(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def typed_value(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(typed value, ok) for one field under the declared type."""
     if isinstance(dtype, T.IntegerType):
         typed = F.when(value.rlike(_INT), value.try_cast("int"))
     elif isinstance(dtype, T.DecimalType):
-        typed = F.when(value.rlike(_MONEY), value.try_cast(dtype))
+        typed = F.when(value.rlike(_DECIMAL % dtype.scale), value.try_cast(dtype))
     elif isinstance(dtype, T.TimestampNTZType):
         typed = F.when(value.rlike(_TIMESTAMP), value.try_cast("timestamp_ntz"))
     else:
@@ -158,7 +162,7 @@ def typed_records(recs: DataFrame, table: str) -> DataFrame:
     schema = RAW_SCHEMAS[table]
     cols, checks = [], [F.size("fields") == len(schema.fields)]
     for i, field in enumerate(schema.fields):
-        value, ok = _typed(_field(i), field.dataType)
+        value, ok = typed_value(_field(i), field.dataType)
         cols.append(value.cast(field.dataType).alias(field.name))
         checks.append(ok)
     ok = checks[0]

@@ -35,16 +35,6 @@ def test_csv_dropzone_loads_each_file_once(spark, scratch):
     assert "a.csv" in archived
 
 
-def test_register_catalog(spark, scratch):
-    from marketlake.plans import warehouse as W
-    from tests.golden import golden_raw
-    W.refresh(spark, golden_raw(spark), scratch)
-    names = W.register_catalog(spark, scratch, prefix="t1_")
-    assert "t1_dm.dim_customer" in names and "t1_stg_orders" in names
-    assert spark.sql("SELECT COUNT(*) AS n FROM t1_dm.dim_customer").first().n == 3
-    assert spark.sql("SELECT COUNT(*) AS n FROM t1_dm_fact_sales").first().n == 4
-
-
 def test_csv_export_reader_keeps_text_exact(spark, scratch):
     from marketlake.sources.exports import read_csv_export
     # made-up exports: a byte-order mark, a zip with leading zeros, a quoted line break

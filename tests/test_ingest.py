@@ -100,5 +100,5 @@ def test_numbers_end_where_the_field_ends(spark):
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
     rows = spark.createDataFrame([("1",), ("1\n",)], "v string")
-    found = rows.select(L._typed(F.col("v"), T.IntegerType())[1].alias("ok")).collect()
+    found = rows.select(L.typed_value(F.col("v"), T.IntegerType())[1].alias("ok")).collect()
     assert [r["ok"] for r in found] == [True, False]
