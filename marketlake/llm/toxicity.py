@@ -25,6 +25,8 @@ MAX_TRAINING_DOCS = 20_000
 MAX_FEATURES = 1024
 LEARNING_STEPS = 400
 PENALTY = 1e-3
+#: Text whose n-grams a task holds at once; each byte takes some 50 while they are counted.
+BLOCK_BYTES = 256 << 10
 
 # Letters count in lower case; ASCII digits, punctuation and white space are all one space.
 _PLAIN = np.arange(256, dtype=np.uint64)
@@ -53,7 +55,7 @@ def _present(block: Block, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for at, bucket in ngram_buckets(block):
         hit = wanted[bucket]
         rows = np.searchsorted(block.offsets, at[hit], "right") - 1
-        found.append(rows * BUCKETS + bucket[hit])
+        found.append(np.unique(rows * BUCKETS + bucket[hit]))
     return np.divmod(np.unique(np.concatenate(found)), BUCKETS)
 
 
@@ -73,7 +75,7 @@ class ToxicityModel:
             weights = np.zeros(BUCKETS)
             weights[buckets] = values
             out = np.zeros(len(texts))
-            for block in blocks(texts):
+            for block in blocks(texts, BLOCK_BYTES):
                 rows, found = _present(block, weights != 0)
                 out[block.first_row:block.first_row + block.rows] = np.bincount(
                     rows, weights[found], block.rows)
@@ -88,7 +90,7 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     everything = np.ones(BUCKETS, bool)
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-        for block in blocks(batch.column("text")):
+        for block in blocks(batch.column("text"), BLOCK_BYTES):
             rows, found = _present(block, everything)
             flags = toxic[block.first_row + rows]
             for flag in (0, 1):
@@ -103,7 +105,7 @@ def _features(buckets: np.ndarray):
         place = np.full(BUCKETS, -1)
         place[buckets] = np.arange(len(buckets))
         for batch in batches:
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), BLOCK_BYTES):
                 row, found = _present(block, place >= 0)
                 ends = np.searchsorted(row, np.arange(block.rows + 1))
                 yield pa.RecordBatch.from_arrays(
@@ -140,7 +142,7 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS)
         F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
     sample = sample.orderBy(F.xxhash64("labelled"), "toxic").limit(max_docs)
     texts = docs.where("text is not null").select("doc_id", "text").join(
-        F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("text", "toxic")
+        F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("text", "toxic").checkpoint()
     total = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     clean, toxic = total.get(0, 0), total.get(1, 0)
     if not clean + toxic:
