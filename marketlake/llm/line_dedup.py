@@ -15,9 +15,9 @@ from marketlake.llm.components import connected_components
 
 SIMILARITY = 0.8
 SHINGLE_CHARS = 5
-#: A pair that is 80 % alike shares a band with a probability of 1 - (1 - 0.8**5)**16 = 99.8 %; one
-#: that is 10 % alike, as unrelated long lines may be, with 0.02 %.
-BANDS, ROWS = 16, 5
+#: A pair that is 80 % alike shares a band with a probability of 1 - (1 - 0.8**4)**10 = 99.5 %; one
+#: that is 10 % alike, as unrelated long lines may be, with 0.1 %.
+BANDS, ROWS = 10, 4
 #: Bits of the bitmap that keeps rows without a partner out of a shuffle; 4 MB whatever the data.
 BITMAP_BITS = 1 << 25
 
@@ -33,20 +33,30 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
 
 
+def _windows(line: str) -> Column:
+    """All character shingles of a line; the last ones are shorter."""
+    return F.regexp_extract_all(F.lower(line), F.lit(rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))."), F.lit(1))
+
+
 def _shingles(line: str) -> Column:
-    """Hashes of all character shingles of a line, each once; the last ones are shorter."""
-    every = F.regexp_extract_all(F.lower(line), F.lit(rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))."), F.lit(1))
-    return F.array_distinct(F.transform(every, lambda s: F.hash(s)))
+    """The set of a line's shingles, by hash."""
+    return F.array_distinct(F.transform(_windows(line), lambda s: F.hash(s)))
 
 
 def _band_keys(lines: DataFrame) -> DataFrame:
     """The keys of each distinct line's bands (line_id, keys), from lines (line, line_id).
 
-    Every shingle is a row, and a band's key holds ROWS minima of independent hashes, so each task has reduced a line to its minima before anything is shuffled.
+    A band's key holds ROWS minima over the line's shingles; each hash of a shingle gives two, one by
+    its upper and one by its lower half.  Distinct lines are dealt by line_id first.  Every shingle is
+    then a row that its line's task reduces, without another shuffle.
     """
-    hashes = lines.select("line_id", F.explode(_shingles("line")).alias("shingle"))
+    hashes = lines.dropDuplicates(["line_id"]).select("line_id", F.explode(_windows("line")).alias("shingle"))
+    hashes = hashes.select("line_id", F.hash("shingle").alias("shingle")).select("line_id", *[
+        F.xxhash64("shingle", F.lit(i)).alias(f"h{i}") for i in range(BANDS * ROWS // 2)])
+    halves = [half for i in range(BANDS * ROWS // 2)
+              for half in (F.shiftright(f"h{i}", 32), F.col(f"h{i}").bitwiseAND((1 << 32) - 1))]
     minima = hashes.groupBy("line_id").agg(*[
-        F.min(F.xxhash64("shingle", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)])
+        F.min(half).alias(f"m{i}") for i, half in enumerate(halves)])
     return minima.select("line_id", F.array(*[
         F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]).alias("keys"))
 
