@@ -15,9 +15,9 @@ from marketlake.llm.components import connected_components
 
 SIMILARITY = 0.8
 SHINGLE_CHARS = 5
-#: A pair that is 80 % alike shares a band with a probability of 1 - (1 - 0.8**4)**10 = 99.5 %; one
-#: that is 10 % alike, as unrelated long lines may be, with 0.1 %.
-BANDS, ROWS = 10, 4
+#: A pair that is 80 % alike shares a band with a probability of 1 - (1 - 0.8**5)**16 = 99.8 %; one
+#: that is 10 % alike, as unrelated long lines may be, with 0.02 %.
+BANDS, ROWS = 16, 5
 #: Bits of the bitmap that keeps rows without a partner out of a shuffle; 4 MB whatever the data.
 BITMAP_BITS = 1 << 25
 
