@@ -1,26 +1,46 @@
 """Lines that occur more than once, exactly or nearly, across all documents.
 
-Everything here is built-in SQL functions.  Equal lines are found by hash.  For nearly equal ones,
-each distinct line gets a MinHash signature over its character shingles, cut into bands; lines that
-share a band are compared by the exact Jaccard similarity of the same shingles.  Lines linked that
-way form components, and of each component only the first line stays.
+Equal lines are found by hash.  For nearly equal ones, each line gets a MinHash signature over its
+character shingles, cut into bands.  Lines that share a band are compared: first by sketches, which
+rule out most unlike pairs, then by the exact Jaccard similarity of the same shingles.  Lines linked
+that way form components, and of each component only the first line stays.
+
+Signatures are made in Arrow batches, because dozens of hashes for every character are many times
+slower as SQL expressions.  Everything else is built-in SQL functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
+from marketlake.llm.textblocks import Block, blocks, mix, sums
+from marketlake.session import scratch_dir
 
 SIMILARITY = 0.8
 SHINGLE_CHARS = 5
-#: A pair that is 80 % alike shares a band with a probability of 1 - (1 - 0.8**5)**16 = 99.8 %; one
-#: that is 10 % alike, as unrelated long lines may be, with 0.02 %.
-BANDS, ROWS = 16, 5
+#: A pair that is 80 % alike shares a band with a probability of 1 - (1 - 0.8**5)**12 = 99.2 %, one
+#: that is 85 % alike with 99.9 %, and one that is 10 % alike, as unrelated lines may be, with 0.01 %.
+BANDS, ROWS = 12, 5
+#: A sketch holds one bit of each minimum.  Unequal minima differ in it half the time, so a pair that is
+#: 80 % alike differs in 6 of 60 bits on average, and in more than 17 about once in 100,000 pairs.
+SKETCH_DISTANCE = 17
+#: Shingles are hashed this many at a time, which keeps them in the processor's cache.
+HASH_STEP = 1 << 15
+#: Lines are cut into pieces of this length before their shingles are taken one by one.
+PIECE_CHARS = 32
 #: Bits of the bitmap that keeps rows without a partner out of a shuffle; 4 MB whatever the data.
 BITMAP_BITS = 1 << 25
 
+#: One odd factor for each hash function.
+_FACTORS = np.random.default_rng(5).integers(1 << 20, 1 << 31, BANDS * ROWS).astype(np.uint32) * 2 + 1
+_SIGNATURE = "line_id long, keys array<long>, sketch long"
+
 
 def document_lines(docs: DataFrame) -> DataFrame:
     """Every line with a visible character: (row, place, line, line_id).
@@ -33,32 +53,75 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
 
 
-def _windows(line: str) -> Column:
-    """All character shingles of a line; the last ones are shorter."""
-    return F.regexp_extract_all(F.lower(line), F.lit(rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))."), F.lit(1))
-
-
 def _shingles(line: str) -> Column:
-    """The set of a line's shingles, by hash."""
-    return F.array_distinct(F.transform(_windows(line), lambda s: F.hash(s)))
-
-
-def _band_keys(lines: DataFrame) -> DataFrame:
-    """The keys of each distinct line's bands (line_id, keys), from lines (line, line_id).
-
-    A band's key holds ROWS minima over the line's shingles; each hash of a shingle gives two, one by
-    its upper and one by its lower half.  Distinct lines are dealt by line_id first.  Every shingle is
-    then a row that its line's task reduces, without another shuffle.
-    """
-    hashes = lines.dropDuplicates(["line_id"]).select("line_id", F.explode(_windows("line")).alias("shingle"))
-    hashes = hashes.select("line_id", F.hash("shingle").alias("shingle")).select("line_id", *[
-        F.xxhash64("shingle", F.lit(i)).alias(f"h{i}") for i in range(BANDS * ROWS // 2)])
-    halves = [half for i in range(BANDS * ROWS // 2)
-              for half in (F.shiftright(f"h{i}", 32), F.col(f"h{i}").bitwiseAND((1 << 32) - 1))]
-    minima = hashes.groupBy("line_id").agg(*[
-        F.min(half).alias(f"m{i}") for i, half in enumerate(halves)])
-    return minima.select("line_id", F.array(*[
-        F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]).alias("keys"))
+    """The set of a line's shingles, by hash; the last ones are shorter."""
+    longest = PIECE_CHARS + SHINGLE_CHARS - 1
+    pieces = F.regexp_extract_all(
+        F.lower(line), F.lit(rf"(?s)(?=(.{{1,{longest}}})).{{1,{PIECE_CHARS}}}"), F.lit(1))
+    return F.array_distinct(F.flatten(F.transform(pieces, lambda piece: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(PIECE_CHARS), F.length(piece))),
+        lambda i: F.hash(F.substring(piece, i, F.lit(SHINGLE_CHARS)))))))
+
+
+def _shingle_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit hash of each shingle of a block's lines, and where each line's shingles begin."""
+    lengths = sums((block.data & 0xC0) != 0x80, block.offsets)
+    starts = np.cumsum(lengths) - lengths
+    codes = np.frombuffer(block.data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    left = np.repeat(starts + lengths, lengths) - np.arange(len(codes))
+    hashes = np.zeros(len(codes), np.uint32)
+    for i in range(SHINGLE_CHARS):
+        hashes *= np.uint32(0x01000193)
+        hashes[:len(codes) - i] += np.where(left[:len(codes) - i] > i, codes[i:] + np.uint32(1), np.uint32(0))
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
+        hashes ^= hashes >> np.uint32(shift)
+        hashes *= np.uint32(factor)
+    return hashes ^ (hashes >> np.uint32(16)), starts
+
+
+def _minima(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per line, the least value of its shingles under each of BANDS * ROWS hash functions."""
+    least = np.full((len(_FACTORS), len(starts)), np.iinfo(np.uint32).max, np.uint32)
+    for begin in range(0, len(hashes), HASH_STEP):
+        part = hashes[begin:begin + HASH_STEP]
+        first = int(np.searchsorted(starts, begin, "right")) - 1
+        last = int(np.searchsorted(starts, begin + len(part)))
+        cuts = np.maximum(starts[first:last] - begin, 0)
+        for row, factor in zip(least, _FACTORS, strict=True):
+            np.minimum(row[first:last], np.minimum.reduceat(part * factor, cuts), out=row[first:last])
+    return least
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Band keys and sketch of each line, from batches of (line_id, line in lower case)."""
+    for batch in batches:
+        _, once = np.unique(batch.column(0).to_numpy(), return_index=True)
+        batch = batch.take(pa.array(once))
+        for block in blocks(batch.column(1)):
+            least = _minima(*_shingle_hashes(block)).astype(np.uint64)
+            keys = np.empty((block.rows, BANDS), np.uint64)
+            for band in range(BANDS):
+                key = np.full(block.rows, band + 1, np.uint64)
+                for row in least[band * ROWS:(band + 1) * ROWS]:
+                    key = mix(key * np.uint64(0x9E3779B97F4A7C15) + row)
+                keys[:, band] = key
+            bits = (least & np.uint64(1)) << np.arange(len(least), dtype=np.uint64)[:, None]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).slice(block.first_row, block.rows),
+                pa.ListArray.from_arrays(np.arange(block.rows + 1, dtype=np.int32) * BANDS,
+                                         keys.view(np.int64).ravel()),
+                pa.array(np.bitwise_or.reduce(bits, axis=0).view(np.int64))],
+                names=["line_id", "keys", "sketch"])
+
+
+def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) of line_ids whose sketches (line_id, sketch) differ in few bits."""
+    both = pairs.join(sketches.toDF("a", "of_a"), "a").join(sketches.toDF("b", "of_b"), "b")
+    return both.where(_close("of_a", "of_b")).select("a", "b")
+
+
+def _close(one: str, other: str) -> Column:
+    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= SKETCH_DISTANCE
 
 
 def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -78,6 +141,7 @@ def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of line_ids whose lines (line_id, line) have similar shingle sets."""
+    texts = texts.select("line_id", "line")
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     both = both.select("a", "b", _shingles("line_a").alias("of_a"), _shingles("line_b").alias("of_b"))
     both = both.withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
@@ -91,31 +155,41 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     Lines that share a band are compared with the band's first line.  Where that leaves lines of a
     band in different components, they are compared across those components.  Pairs within a
     component can't change it and are left out.  Many lines that share a long passage and differ in
-    the rest stay apart, though, and cost a comparison of each pair.
+    the rest stay apart, though, and cost a comparison of sketches for each pair.
     """
-    keyed = _band_keys(lines).checkpoint()
-    exploded = keyed.select("line_id", F.explode("keys").alias("key"))
+    spark = lines.sparkSession
+    folder = scratch_dir(spark, "line-signatures")
+    lines.select("line_id", F.lower("line").alias("line")).mapInArrow(_sign, _SIGNATURE).write.parquet(folder)
+    signed = spark.read.parquet(folder)
+    sketches = signed.select("line_id", "sketch").distinct()
+    exploded = signed.select("line_id", F.explode("keys").alias("key"))
+    # A line that several tasks have signed counts several times in n, which may only send its band
+    # down the longer way.
     shared = exploded.groupBy("key").agg(
         F.count("*").alias("n"), F.min("line_id").alias("a"), F.max("line_id").alias("b"))
-    shared = shared.where("n > 1").checkpoint()
+    shared = shared.where("a < b").checkpoint()
     several = shared.where("n > 2").select("key", "a")
     crowded = _likely(exploded, "key", several).join(several, "key").select(
-        "key", "a", F.col("line_id").alias("b")).where("a != b").checkpoint()
+        "key", "a", F.col("line_id").alias("b")).where("a != b").distinct().checkpoint()
     pairs = shared.where("n = 2").select("a", "b").union(crowded.select("a", "b")).distinct()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct().checkpoint()
-    texts = _likely(lines, "line_id", wanted).join(wanted, "line_id").groupBy(
-        "line_id").agg(F.first("line").alias("line")).checkpoint()
-    component = connected_components(_verified(pairs, texts))
+    pairs = _alike(pairs, sketches).checkpoint()
+
+    def texts(of: DataFrame) -> DataFrame:
+        wanted = of.select(F.explode(F.array("a", "b")).alias("line_id")).distinct().checkpoint()
+        return _likely(lines, "line_id", wanted).join(wanted, "line_id").dropDuplicates(["line_id"])
 
+    component = connected_components(_verified(pairs, texts(pairs)))
     placed = crowded.select("key", "b").join(
         component.withColumnRenamed("node", "b"), "b", "left").select(
         "key", "b", F.coalesce("component", "b").alias("of"))
     apart = placed.groupBy("key").agg(F.min("of").alias("low"), F.max("of").alias("high")).where(
         "low < high").select("key")
-    one = placed.join(apart, "key").checkpoint()
-    rest = one.alias("x").join(one.alias("y"), "key").where("x.b < y.b and x.of != y.of").select(
-        F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
-    return connected_components(component.toDF("b", "a").select("a", "b").union(_verified(rest, texts)))
+    one = placed.join(apart, "key").join(sketches.withColumnRenamed("line_id", "b"), "b").checkpoint()
+    rest = one.alias("x").join(one.alias("y"), "key").where("x.b < y.b and x.of != y.of")
+    rest = rest.where(_close("x.sketch", "y.sketch")).select(
+        F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct().checkpoint()
+    links = component.toDF("b", "a").select("a", "b").union(_verified(rest, texts(rest)))
+    return connected_components(links)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
