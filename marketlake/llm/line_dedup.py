@@ -116,8 +116,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (a, b) of line_ids whose sketches (line_id, sketch) differ in few bits."""
-    both = pairs.join(sketches.toDF("a", "of_a"), "a").join(sketches.toDF("b", "of_b"), "b")
-    return both.where(_close("of_a", "of_b")).select("a", "b")
+    return _joined(pairs, sketches).where(_close("of_a", "of_b")).select("a", "b")
 
 
 def _close(one: str, other: str) -> Column:
@@ -139,12 +138,14 @@ def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
         F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of line_ids whose lines (line_id, line) have similar shingle sets."""
-    texts = texts.select("line_id", "line")
-    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    both = both.select("a", "b", _shingles("line_a").alias("of_a"), _shingles("line_b").alias("of_b"))
-    both = both.withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+def _joined(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """The pairs (a, b) of line_ids with the value of each line (line_id, value) as of_a and of_b."""
+    return pairs.join(values.toDF("a", "of_a"), "a").join(values.toDF("b", "of_b"), "b")
+
+
+def _similar(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets of shingles, of_a and of_b, are similar."""
+    both = pairs.withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
     total = F.size("of_a") + F.size("of_b") - F.col("common")
     return both.where(F.col("common") >= SIMILARITY * total).select("a", "b")
 
@@ -176,9 +177,14 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
     def texts(of: DataFrame) -> DataFrame:
         wanted = of.select(F.explode(F.array("a", "b")).alias("line_id")).distinct().checkpoint()
-        return _likely(lines, "line_id", wanted).join(wanted, "line_id").dropDuplicates(["line_id"])
-
-    component = connected_components(_verified(pairs, texts(pairs)))
+        return _likely(lines, "line_id", wanted).join(wanted, "line_id").select(
+            "line_id", "line").dropDuplicates(["line_id"])
+
+    # Comparing takes long for the size of its rows, so these are dealt to all tasks, not packed into few.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    both = _joined(pairs, texts(pairs)).repartition(tasks, "a", "b").select(
+        "a", "b", _shingles("of_a").alias("of_a"), _shingles("of_b").alias("of_b"))
+    component = connected_components(_similar(both))
     placed = crowded.select("key", "b").join(
         component.withColumnRenamed("node", "b"), "b", "left").select(
         "key", "b", F.coalesce("component", "b").alias("of"))
@@ -187,8 +193,11 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     one = placed.join(apart, "key").join(sketches.withColumnRenamed("line_id", "b"), "b").checkpoint()
     rest = one.alias("x").join(one.alias("y"), "key").where("x.b < y.b and x.of != y.of")
     rest = rest.where(_close("x.sketch", "y.sketch")).select(
-        F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct().checkpoint()
-    links = component.toDF("b", "a").select("a", "b").union(_verified(rest, texts(rest)))
+        F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
+    rest = rest.repartition(tasks, "a", "b").checkpoint()
+    # Few lines in many pairs: their sets are made once for each line.
+    sets = texts(rest).select("line_id", _shingles("line").alias("shingles")).checkpoint()
+    links = component.toDF("b", "a").select("a", "b").union(_similar(_joined(rest, sets)))
     return connected_components(links)
 
 
