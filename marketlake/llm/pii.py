@@ -27,8 +27,9 @@ PATTERNS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE,
             "iban": IBAN, "local": NATIONAL_PHONE, "ssn": SOCIAL}
 
 #: How sure a pattern (with its checksum) is by itself, the words that add to the score when one
-#: stands within CONTEXT_CHARS before or after the span, and those that take from it.
-SCORES = {"iban": 0.8, "local": 0.4, "ssn": 0.4}
+#: stands within CONTEXT_CHARS before or after the span, and those that take from it.  A passed
+#: checksum weighs more than any word.
+SCORES = {"iban": 1.0, "local": 0.4, "ssn": 0.4}
 FOR = {"iban": r"(?i)\b(iban|account|konto|compte|cuenta)\b",
        "local": r"(?i)\b(phone|tel|call|mobile|fax|telefon|téléphone|teléfono)\b",
        "ssn": r"(?i)\b(ssn|social security)\b"}
