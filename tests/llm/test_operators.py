@@ -238,3 +238,21 @@ def test_no_rows(stored):
     assert line_dedup.line_report(empty).count() == simhash.near_duplicates(empty).count() == 0
     assert class_model.score_corpus(empty, F.lit(False)).count() == 0
     assert quality_rules.judge_quality(empty).count() == 0
+
+
+def test_every_trusted_document_trains_the_quality_model(spark):
+    ids = spark.range(5200).select(F.col("id").alias("doc_id"))
+    last = ids.orderBy(F.xxhash64("doc_id").desc()).first()[0]
+    text = F.when(F.col("doc_id") == last, "zqxj" * 50).otherwise("plain words")
+    docs = ids.select("doc_id", text.alias("text"), F.lit("en").alias("lang"))
+    found = kneser_ney.classify_quality(docs, ids).where(F.col("doc_id") == last).first()
+    assert found["perplexity"] < 20
+
+
+def test_fine_sketches_rule_out_lines_that_are_half_alike(spark):
+    words = [f"word{i * 7919 % 1000}" for i in range(100)]
+    lines = [" ".join(words), " ".join([*words[:97], "others"]), " ".join([*words[:50], *words[:49:-1]])[::-1]]
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").coalesce(1)
+    fine = {r["line_id"]: r["fine"] for r in rows.mapInArrow(line_dedup._sign, line_dedup._SIGNATURE).collect()}
+    pairs = spark.createDataFrame([(fine[0], fine[1]), (fine[0], fine[2])], "a array<long>, b array<long>")
+    assert [r[0] for r in pairs.select(line_dedup._close_in_detail("a", "b")).collect()] == [True, False]
