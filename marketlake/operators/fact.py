@@ -6,8 +6,8 @@ order-level inputs are joined on ``order_id`` while they share that
 partitioning; items arrive already partitioned by ``order_id`` from staging.
 The status and payment-type lookups are broadcast behind a size check, so
 the orders are never shuffled by a status (most orders share one) and keep
-their ``order_id`` partitioning.  Seller and product keys are joined last; a
-seller holding a large share of the items is split by adaptive skew-join
+their ``order_id`` partitioning.  Seller and product keys are looked
+up while the item rows are narrow; a seller holding a large share of the items is split by adaptive skew-join
 handling, or its dimension is broadcast when its stored size is small.
 """
 
@@ -72,14 +72,20 @@ def fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews
     customers = dims.dim_customer.select("customer_id", "customer_sk")
     lines = items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
                          "freight_value")
+    sellers = dims.dim_seller.select("seller_id", "seller_sk")
+    products = dims.dim_product.select("product_id", "product_sk")
     if co_partitioned:
         rows = (lines.join(purchased, "order_id", "inner")
                 .join(pay, "order_id", "left")
                 .join(rev, "order_id", "left")
                 .join(customers, "customer_id", "inner")
                 .join(dims.dim_order_status, "order_status", "left")
-                .join(dims.dim_payment_type, "payment_type", "left"))
+                .join(dims.dim_payment_type, "payment_type", "left")
+                .join(sellers, "seller_id", "inner")
+                .join(products, "product_id", "inner"))
     else:
+        # Short keys replace the long ones before the order's columns are added.
+        known_lines = lines.join(products, "product_id", "inner").join(sellers, "seller_id", "inner")
         order_level = (
             purchased
             .join(customers, "customer_id", "inner")
@@ -87,10 +93,7 @@ def fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews
             .join(pay, "order_id", "left")
             .join(dims.dim_payment_type, "payment_type", "left")
             .join(rev, "order_id", "left"))
-        rows = lines.join(order_level, "order_id", "inner")
-    rows = (rows
-            .join(dims.dim_seller.select("seller_id", "seller_sk"), "seller_id", "inner")
-            .join(dims.dim_product.select("product_id", "product_sk"), "product_id", "inner"))
+        rows = known_lines.join(order_level, "order_id", "inner")
     return rows.select(
         "order_id", "order_item_id",
         date_id("order_purchase_timestamp").alias("order_date_id"),

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.exceptions import fingerprint
 from marketlake.schemas import EXPORT_FILE_NAMES, FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS
 
 
@@ -41,10 +42,16 @@ def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
             .select(_key_text(key).alias("key_value"), "row_count", "distinct_rows"))
 
 
+def _short(df: DataFrame, key: list[str]) -> list[Column]:
+    """What to group or join a key by: its fingerprint if it holds text, which is longer."""
+    text = any(df.schema[c].dataType.typeName() == "string" for c in key)
+    return fingerprint(*key) if text else [F.col(c).alias(f"h{i}") for i, c in enumerate(key, 1)]
+
+
 def repeated_keys(df: DataFrame, key: list[str]) -> DataFrame:
     """One row: how many non-NULL key values are held by more than one row."""
     rows = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
-    return (rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return (rows.groupBy(*_short(df, key)).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
             .agg(F.count(F.lit(1)).alias("violations")))
 
 
@@ -66,6 +73,13 @@ def orphans(child: DataFrame, parent: DataFrame, column: str,
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
+def _orphan_rows(child: DataFrame, parent: DataFrame, column: str, parent_column: str) -> DataFrame:
+    """One row: how many child rows name no parent row."""
+    values = child.where(F.col(column).isNotNull()).select(*_short(child, [column]))
+    known = parent.where(F.col(parent_column).isNotNull()).select(*_short(parent, [parent_column]))
+    return values.join(known, values.columns, "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+
+
 def orphan_counts(child: DataFrame, parent: DataFrame, column: str,
                   parent_column: str | None = None) -> DataFrame:
     """One row: orphan child rows and distinct orphan key values."""
@@ -111,8 +125,7 @@ def staging_audit(tables: dict[str, DataFrame]) -> DataFrame:
             F.lit("null").alias("check_kind"), F.lit(t).alias("table_name"), "column_name",
             F.col("null_rows").alias("violations")))
     for child, col, parent, pcol in FOREIGN_KEYS:
-        checks.append(orphans(tables[child], tables[parent], col, pcol)
-                      .agg(F.count(F.lit(1)).alias("violations"))
+        checks.append(_orphan_rows(tables[child], tables[parent], col, pcol)
                       .select(F.lit("orphan").alias("check_kind"), F.lit(child).alias("table_name"),
                               F.lit(col).alias("column_name"), "violations"))
     return _union(checks)
@@ -154,8 +167,7 @@ def star_audit(tables: dict[str, DataFrame]) -> DataFrame:
         F.lit("null").alias("check_kind"), F.lit("fact_sales").alias("table_name"),
         "column_name", F.col("null_rows").alias("violations")))
     for col, dim, dim_col in FACT_FOREIGN_KEYS:
-        checks.append(orphans(tables["fact_sales"], tables[dim], col, dim_col)
-                      .agg(F.count(F.lit(1)).alias("violations"))
+        checks.append(_orphan_rows(tables["fact_sales"], tables[dim], col, dim_col)
                       .select(F.lit("orphan").alias("check_kind"),
                               F.lit("fact_sales").alias("table_name"),
                               F.lit(col).alias("column_name"), "violations"))

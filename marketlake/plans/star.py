@@ -23,10 +23,11 @@ from marketlake.operators.dimensions import (
     dim_customer, dim_date, dim_order_status, dim_payment_type, dim_product, dim_seller,
 )
 from marketlake.operators import staging as st
+from marketlake.operators.exceptions import stage_exceptions
 from marketlake.operators.fact import Dimensions, fact_sales
 from marketlake.operators.staging import Staging, stage_all
 from marketlake.plans.concurrent import run_together
-from marketlake.schemas import EXPORT_FILE_NAMES
+from marketlake.schemas import EXPORT_FILE_NAMES, PRIMARY_KEYS
 from marketlake.session import checkpoint_root
 from marketlake.sources.exports import read_export, read_exports
 
@@ -116,7 +117,8 @@ def stage_and_store(spark: SparkSession, raw: dict[str, DataFrame], folder: str,
     """Build the eight staging tables and write each under ``folder``, parents first.
 
     Each child is checked against its parents as written, so no table is
-    computed twice, and each returned table is a short Parquet scan.
+    computed twice, and each returned table is a short Parquet scan.  Only rows
+    that may be repeats or orphans are shuffled.
 
     With ``order_buckets``, the four order-level tables are written bucketed
     and sorted by ``order_id`` into that many buckets (as session catalog
@@ -140,21 +142,26 @@ def stage_and_store(spark: SparkSession, raw: dict[str, DataFrame], folder: str,
             return spark.read.parquet(paths[name])
         return write
 
+    def staged(name: str, stage, **parents: DataFrame) -> DataFrame:
+        return stage_exceptions(raw[name], PRIMARY_KEYS[name], parents, stage)
+
     parents = run_together({
-        "customers": writer("customers", lambda: st.stage_customers(raw["customers"])),
+        "customers": writer("customers", lambda: staged("customers", st.stage_customers)),
         "sellers": writer("sellers", lambda: st.stage_sellers(raw["sellers"])),
-        "products": writer("products", lambda: st.stage_products(raw["products"])),
+        "products": writer("products", lambda: staged("products", st.stage_products)),
         "category_translation": writer("category_translation", lambda: (
             st.stage_category_translation(raw["category_translation"]))),
     })
-    orders = writer("orders", lambda: st.stage_orders(raw["orders"], parents["customers"]))()
+    customers, products, sellers = (parents[t] for t in ("customers", "products", "sellers"))
+    orders = writer("orders", lambda: staged("orders", st.stage_orders, customer_id=customers))()
     children = run_together({
-        "order_items": writer("order_items", lambda: st.stage_order_items(
-            raw["order_items"], orders, parents["products"], parents["sellers"])),
-        "order_payments": writer("order_payments", lambda: st.stage_order_payments(
-            raw["order_payments"], orders)),
-        "order_reviews": writer("order_reviews", lambda: st.stage_order_reviews(
-            raw["order_reviews"], orders)),
+        "order_items": writer("order_items", lambda: staged(
+            "order_items", st.stage_order_items, order_id=orders, product_id=products,
+            seller_id=sellers)),
+        "order_payments": writer("order_payments", lambda: staged(
+            "order_payments", st.stage_order_payments, order_id=orders)),
+        "order_reviews": writer("order_reviews", lambda: staged(
+            "order_reviews", st.stage_order_reviews, order_id=orders)),
     })
     staging = Staging(orders=orders, **parents, **children)
     return staging, paths
