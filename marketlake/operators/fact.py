@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.measures import date_id
+from marketlake.operators.keys import packed_id, unpacked_id
 
 
 def last_payment(payments: DataFrame) -> DataFrame:
@@ -85,15 +86,21 @@ def fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews
                 .join(products, "product_id", "inner"))
     else:
         # Short keys replace the long ones before the order's columns are added.
-        known_lines = lines.join(products, "product_id", "inner").join(sellers, "seller_id", "inner")
+        def packed(df: DataFrame, *ids: str) -> DataFrame:
+            return df.select(*[packed_id(c) if c in ids else c for c in df.columns])
+
+        known_lines = packed(lines, "order_id", "product_id").join(
+            packed(products, "product_id"), "product_id", "inner").join(sellers, "seller_id", "inner")
+        pay = last_payment(packed(payments, "order_id")).drop("payment_sequential")
+        rev = latest_review(packed(reviews, "order_id")).select("order_id", "review_score")
         order_level = (
-            purchased
-            .join(customers, "customer_id", "inner")
+            packed(purchased, "order_id", "customer_id")
+            .join(packed(customers, "customer_id"), "customer_id", "inner")
             .join(dims.dim_order_status, "order_status", "left")
             .join(pay, "order_id", "left")
             .join(dims.dim_payment_type, "payment_type", "left")
             .join(rev, "order_id", "left"))
-        rows = known_lines.join(order_level, "order_id", "inner")
+        rows = known_lines.join(order_level, "order_id", "inner").withColumn("order_id", unpacked_id("order_id"))
     return rows.select(
         "order_id", "order_item_id",
         date_id("order_purchase_timestamp").alias("order_date_id"),

@@ -11,7 +11,7 @@ keys, and existing members are never renumbered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import attach_one_row
@@ -19,6 +19,23 @@ from marketlake.operators.joins import attach_one_row
 DEFAULT_BUCKETS = 4096
 
 
+def packed_id(column: str) -> Column:
+    """An id for joins, as bytes: half as long if it is a hash in 32 lowercase hex digits.
+
+    Different ids stay different: packed ones have 16 bytes, all others have 17 or more.
+    """
+    text = F.col(column)
+    return F.when(text.rlike(r"^[0-9a-f]{32}\z"), F.unhex(text)).otherwise(
+        F.concat(text.cast("binary"), F.lit(bytes(17)))).alias(column)
+
+
+def unpacked_id(column: str) -> Column:
+    """The id that :func:`packed_id` was given."""
+    packed = F.col(column)
+    return F.when(F.length(packed) == 16, F.lower(F.hex(packed))).otherwise(
+        F.substring(packed, F.lit(1), F.length(packed) - 17).cast("string")).alias(column)
+
+
 def new_members(incoming: DataFrame, existing: DataFrame | None, key: str) -> DataFrame:
     """Rows of ``incoming`` whose natural key the dimension does not hold yet."""
     if existing is None:
