@@ -494,7 +494,7 @@ def daily_load_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows that a nightly run added, removed or changed, with the columns that differ."""
-    from marketlake.operators.changes import sales_changes
+    from marketlake.operators.changes import rows_of_changed_keys, sales_changes
     from marketlake.plans import ingest, warehouse
     root = _new_warehouse(spark, folder)
     before = warehouse.refresh(spark, ingest.raw_tables(spark, root), root)
@@ -502,8 +502,9 @@ def refresh_change_report(spark: SparkSession, folder: str) -> DataFrame:
     after = warehouse.refresh(spark, ingest.raw_tables(spark, root), root)
     # Both facts take the later dimensions: Spark treats two scans of a folder as one, whatever files
     # it held when each was planned.
-    old = replace(before.star, dims=after.star.dims)
-    return sales_changes(*(warehouse.fact_with_natural_keys(star) for star in (old, after.star)))
+    # They keep a member's key for good, so facts that are equal with these keys are equal without.
+    facts = rows_of_changed_keys(before.star.fact, after.star.fact, ["order_id", "order_item_id"])
+    return sales_changes(*(warehouse.fact_with_natural_keys(replace(after.star, fact=fact)) for fact in facts))
 
 
 def warehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:

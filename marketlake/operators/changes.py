@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.measures import gmv_line
+from marketlake.operators.exceptions import marked
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
@@ -29,6 +30,20 @@ def changed_rows(before: DataFrame, after: DataFrame, key: list[str]) -> DataFra
                         "before", "after")
 
 
+def rows_of_changed_keys(before: DataFrame, after: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both versions without most rows that are the same in both; a key stays in both or in neither.
+
+    Only hashes of the rows are shuffled.  ``key`` is unique in both versions, which have the same columns.
+    """
+    missing = [F.col(c).isNull() for c in before.columns]  # a hash passes over NULLs
+    hashed = before.union(after.select(*before.columns)).select(
+        F.xxhash64(*key).alias("key"), F.xxhash64(F.lit(1), *before.columns, *missing).alias("row"))
+    changed = hashed.groupBy("key", "row").agg(F.count("*").alias("n")).where("n % 2 = 1")
+    old, new = (marked(df, F.xxhash64(*key), changed, "__changed").where("__changed").select(*before.columns)
+                for df in (before, after))
+    return old, new
+
+
 def sales_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Changed rows of two sales facts with natural keys, and the GMV of each side."""
     def gmv(side: str):

@@ -21,7 +21,7 @@ def fingerprint(*columns: str) -> list[Column]:
     return [F.xxhash64(*columns).alias("h1"), F.xxhash64(F.lit(1), *columns).alias("h2")]
 
 
-def _marked(rows: DataFrame, key: Column, wanted: DataFrame, name: str) -> DataFrame:
+def marked(rows: DataFrame, key: Column, wanted: DataFrame, name: str) -> DataFrame:
     """``rows`` with a column that is true where the key, a hash, is among ``wanted`` (key).
 
     It is also true for some other rows, the more the fuller the bitmap.
@@ -40,6 +40,13 @@ def _marked(rows: DataFrame, key: Column, wanted: DataFrame, name: str) -> DataF
     return found.withColumn(name, hit).drop(word, bits)
 
 
+def without_keys(rows: DataFrame, column: str, gone: DataFrame) -> DataFrame:
+    """``rows`` whose ``column`` is not among ``gone`` (same column); only rows that may be are shuffled."""
+    found = marked(rows, F.xxhash64(column), gone.select(F.xxhash64(column).alias("key")), "__gone")
+    doubtful = found.where("__gone").join(gone, column, "left_anti")
+    return found.where("not __gone").select(*rows.columns).union(doubtful.select(*rows.columns))
+
+
 def _without_parent(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """Hashes (key) of the values of ``column`` that no row of ``parent`` has in the same column."""
     values = rows.select(*fingerprint(column)).distinct()
@@ -57,11 +64,11 @@ def stage_exceptions(rows: DataFrame, key: list[str], parents: dict[str, DataFra
     needed = dict.fromkeys([*key, *parents])
     whole = rows.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in needed]))
     repeated = whole.groupBy(F.hash(*key).alias("key")).agg(F.count("*").alias("n")).where("n > 1")
-    marked = _marked(whole, F.hash(*key), repeated, "__repeated")
+    found = marked(whole, F.hash(*key), repeated, "__repeated")
     for column, parent in parents.items():
-        marked = _marked(marked, F.xxhash64(column), _without_parent(whole, column, parent), f"__{column}")
+        found = marked(found, F.xxhash64(column), _without_parent(whole, column, parent), f"__{column}")
     doubtful = reduce(lambda a, b: a | b, [F.col("__repeated"), *(F.col(f"__{c}") for c in parents)])
-    checked = marked.where(doubtful).select(*rows.columns)
-    asked = [_marked(parent.select(c), F.xxhash64(c), checked.select(F.xxhash64(c).alias("key")), "__asked")
+    checked = found.where(doubtful).select(*rows.columns)
+    asked = [marked(parent.select(c), F.xxhash64(c), checked.select(F.xxhash64(c).alias("key")), "__asked")
              .where("__asked").select(c) for c, parent in parents.items()]
-    return marked.where(~doubtful).select(*rows.columns).union(stage(checked, *asked).select(*rows.columns))
+    return found.where(~doubtful).select(*rows.columns).union(stage(checked, *asked).select(*rows.columns))
