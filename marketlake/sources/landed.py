@@ -6,15 +6,17 @@ and fields are typed with the target table's declared schema.  A record that
 does not fit the schema is set aside whole, with its file and position,
 instead of being dropped or guessed at.
 
-Splitting runs in a vectorised pandas UDF, one file per row, so Spark spreads
-files over tasks; the per-record typing and validation are JVM expressions.
+Files are split in Arrow batches, one file per row, so Spark spreads files over
+tasks; a task holds some thousand records at a time, however many its files have.
+The per-record typing and validation are JVM expressions.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,11 +25,10 @@ from marketlake.schemas import RAW_SCHEMAS
 
 LANDED_TARGETS = tuple(RAW_SCHEMAS)
 
-RECORD_TYPE = T.ArrayType(T.StructType([
-    T.StructField("record_no", T.IntegerType()),
-    T.StructField("raw_record", T.StringType()),
-    T.StructField("fields", T.ArrayType(T.StringType())),
-]))
+RECORD_SCHEMA = ("file_name string, target_table string, landed_at timestamp_ntz, record_no int, "
+                 "raw_record string, fields array<string>")
+#: So many records leave a task's Python process together.
+RECORDS_AT_ONCE = 5000
 
 BOM = "﻿"
 
@@ -76,7 +77,12 @@ def split_fields(record: str) -> list[str]:
 
 
 def file_records(text: str, columns: list[str], strict_header: bool = False) -> list[dict]:
-    """Data records of one file with fields in ``columns`` order.
+    """All that :func:`each_record` finds in a file."""
+    return list(each_record(text, columns, strict_header))
+
+
+def each_record(text: str, columns: list[str], strict_header: bool = False) -> Iterator[dict]:
+    """Data records of one file, one by one, with fields in ``columns`` order.
 
     The header names the columns; when it holds exactly the declared names in
     any order, fields are reordered to the declared order.  Otherwise, or if
@@ -85,28 +91,43 @@ def file_records(text: str, columns: list[str], strict_header: bool = False) ->
     """
     records = split_records(text)
     if not records:
-        return []
+        return
     header = split_fields(records[0])
     order = [header.index(c) for c in columns] if sorted(header) == sorted(columns) else None
     if strict_header and header != columns:
         order = None
-    out = []
     for i, raw in enumerate(records[1:], start=1):
         fields = split_fields(raw)
         if order is not None and len(fields) == len(columns):
             fields = [fields[j] for j in order]
         elif order is None:
             fields = []
-        out.append({"record_no": i, "raw_record": raw, "fields": fields})
-    return out
-
-
-def _records_udf(strict_header: bool):
-    @F.pandas_udf(RECORD_TYPE)
-    def split(content: pd.Series, target: pd.Series) -> pd.Series:
-        columns = {t: RAW_SCHEMAS[t].fieldNames() for t in LANDED_TARGETS}
-        return pd.Series([file_records(text, columns.get(t, []), strict_header) if text is not None else []
-                          for text, t in zip(content, target)])
+        yield {"record_no": i, "raw_record": raw, "fields": fields}
+
+
+def _splitter(strict_header: bool):
+    columns = {t: RAW_SCHEMAS[t].fieldNames() for t in LANDED_TARGETS}
+
+    def output(batch: pa.RecordBatch, rows: list[int], found: list[dict]) -> pa.RecordBatch:
+        files = batch.select(["file_name", "target_table", "landed_at"]).take(pa.array(rows))
+        return pa.RecordBatch.from_arrays([
+            *files.columns, pa.array([r["record_no"] for r in found], pa.int32()),
+            pa.array([r["raw_record"] for r in found], pa.string()),
+            pa.array([r["fields"] for r in found], pa.list_(pa.string()))],
+            [*files.schema.names, "record_no", "raw_record", "fields"])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [], []
+            for row, (text, target) in enumerate(zip(batch["content"], batch["target_table"], strict=True)):
+                for record in each_record(text.as_py() or "", columns.get(target.as_py(), []), strict_header):
+                    rows.append(row)
+                    found.append(record)
+                    if len(found) == RECORDS_AT_ONCE:
+                        yield output(batch, rows, found)
+                        rows, found = [], []
+            if found:
+                yield output(batch, rows, found)
     return split
 
 
@@ -125,10 +146,8 @@ def earliest_landings(landed: DataFrame) -> DataFrame:
 
 def records(files: DataFrame, strict_header: bool = False) -> DataFrame:
     """Every data record of the given files: file, target, position, raw text and fields."""
-    split = _records_udf(strict_header)("content", "target_table")
-    exploded = files.select("file_name", "target_table", "landed_at", F.explode(split).alias("r"))
-    return exploded.select("file_name", "target_table", "landed_at", "r.record_no",
-                           "r.raw_record", "r.fields")
+    return files.select("file_name", "target_table", "landed_at", "content").mapInArrow(
+        _splitter(strict_header), RECORD_SCHEMA)
 
 
 # --- typing -----------------------------------------------------------------------

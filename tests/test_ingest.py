@@ -102,3 +102,13 @@ def test_numbers_end_where_the_field_ends(spark):
     rows = spark.createDataFrame([("1",), ("1\n",)], "v string")
     found = rows.select(L.typed_value(F.col("v"), T.IntegerType())[1].alias("ok")).collect()
     assert [r["ok"] for r in found] == [True, False]
+
+
+def test_records_leave_a_task_in_small_batches():
+    import pyarrow as pa
+    text = "a,b\n" + "1,2\n" * (2 * L.RECORDS_AT_ONCE + 1)  # made up for this test
+    batch = pa.RecordBatch.from_pydict({
+        "file_name": ["x", "y"], "target_table": ["t", None], "landed_at": pa.array([None, None], pa.timestamp("us")),
+        "content": [text, None]})
+    sizes = [part.num_rows for part in L._splitter(False)(iter([batch]))]
+    assert sizes == [L.RECORDS_AT_ONCE, L.RECORDS_AT_ONCE, 1]
