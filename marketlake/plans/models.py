@@ -26,31 +26,40 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.measures import category, days_late, seconds_between
 from marketlake.operators.joins import attach_one_row
+from marketlake.session import scratch_dir
 
 SECONDS_PER_DAY = 86400.0
 
 
-def order_features(star) -> DataFrame:
-    """One row per order of the fact with the features both classifiers use."""
-    products = star.dim_product.select("product_sk", category().alias("category"))
-    sellers = star.dim_seller.select("seller_sk", "seller_id", "seller_state")
+def order_rows(star) -> DataFrame:
+    """One row per order of the fact with what both classifiers derive their features from.
+
+    An order has one customer, so its items meet that customer first and are then grouped where they are.
+    """
+    sellers = star.dim_seller.select("seller_sk", "seller_state")
     customers = star.dim_customer.select("customer_sk", "customer_state")
     zero = F.lit(0).cast("decimal(18,2)")
-    per_order = star.fact.groupBy("order_id").agg(
+    per_order = star.fact.join(customers, "customer_sk").groupBy("customer_sk", "order_id").agg(
+        F.first("customer_state").alias("customer_state"),
         F.first("order_purchase_ts").alias("purchase_ts"),
         F.first("delivered_customer_ts").alias("delivered_ts"),
         F.first("estimated_delivery_ts").alias("estimated_ts"),
         F.first("review_score").alias("review_score"),
-        F.first("customer_sk").alias("customer_sk"),
         F.min_by("seller_sk", "order_item_id").alias("seller_sk"),
         F.min_by("product_sk", "order_item_id").alias("product_sk"),
         F.count(F.lit(1)).alias("items"),
         F.sum(F.coalesce("item_price", zero)).cast("double").alias("price"),
         F.sum(F.coalesce("freight_value", zero)).cast("double").alias("freight"))
-    per_order = (per_order.join(products, "product_sk").join(sellers, "seller_sk")
-                 .join(customers, "customer_sk").drop("product_sk", "seller_sk", "customer_sk"))
+    return per_order.drop("customer_sk").join(sellers, "seller_sk")
+
+
+def with_features(orders: DataFrame) -> DataFrame:
+    """Add the features that follow from an order's own row.
+
+    Add them after joins, which then move only the few columns behind them.
+    """
     promised = seconds_between("purchase_ts", "estimated_ts") / SECONDS_PER_DAY
-    return per_order.select(
+    return orders.select(
         "*",
         F.coalesce(promised, F.lit(0.0)).alias("promised_days"),
         F.col("estimated_ts").isNull().cast("double").alias("no_estimate"),
@@ -68,12 +77,14 @@ def order_features(star) -> DataFrame:
 def _kept(df: DataFrame) -> DataFrame:
     """Rows an iterative fit reads many times, with their lineage cut.
 
-    ``checkpoint()`` writes them once to the session's checkpoint folder
+    They are written once as Parquet below the session's checkpoint folder
     (shared storage on a cluster), so every pass of the optimiser reads the
     stored rows instead of replanning the pipeline behind them, and a lost
     executor does not send the fit back to the raw exports.
     """
-    return df.checkpoint(eager=True)
+    folder = scratch_dir(df.sparkSession, "model-rows")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def time_split(df: DataFrame, ts: str, share: float = 0.8) -> tuple[DataFrame, DataFrame]:
@@ -140,19 +151,22 @@ def late_delivery_classifier(star) -> FittedModel:
     Open orders are those in the fact with an estimate but no delivery yet.
     Output rows: order_id, probability_late, predicted_late.
     """
-    orders = _kept(order_features(star))
+    orders = _kept(order_rows(star).drop("product_sk", "review_score"))
     delivered = (orders.where(F.col("delivered_ts").isNotNull() & F.col("estimated_ts").isNotNull())
                  .withColumn("label", (days_late("delivered_ts", "estimated_ts") > 0)
                              .cast("double")))
     train, test = time_split(delivered, "purchase_ts")
-    per_seller, overall = target_mean(train, "seller_id", "label", "seller_late_rate")
-    train = with_target_mean(train, per_seller, overall, "seller_id", "seller_late_rate", "label")
-    test = with_target_mean(test, per_seller, overall, "seller_id", "seller_late_rate")
+    per_seller, overall = target_mean(train, "seller_sk", "label", "seller_late_rate")
     positives = train.agg(F.avg("label").alias("p"))
-    train = attach_one_row(train, positives).withColumn(
+
+    def prepared(df: DataFrame, own: str | None = None) -> DataFrame:
+        return with_features(with_target_mean(df, per_seller, overall, "seller_sk", "seller_late_rate", own))
+
+    train = attach_one_row(prepared(train, "label"), positives).withColumn(
         "weight", F.when(F.col("label") == 1.0, 0.5 / F.col("p"))
         .otherwise(0.5 / (1 - F.col("p")))).drop("p")
-    train, test = _kept(train), _kept(test)
+    used = [*NUMERIC, "seller_late_rate", "customer_state_key", "seller_state_key", "label"]
+    train, test = _kept(train.select(*used, "weight")), _kept(prepared(test).select(*used))
     assembler = VectorAssembler(inputCols=NUMERIC + ["seller_late_rate", "cs_vec", "ss_vec"],
                                 outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
@@ -161,8 +175,7 @@ def late_delivery_classifier(star) -> FittedModel:
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC") \
         .evaluate(model.transform(test))
     open_orders = orders.where(F.col("delivered_ts").isNull() & F.col("estimated_ts").isNotNull())
-    open_orders = with_target_mean(open_orders, per_seller, overall, "seller_id", "seller_late_rate")
-    scored = model.transform(open_orders).select(
+    scored = model.transform(prepared(open_orders)).select(
         "order_id", _probability_of_one(F.col("probability")).alias("probability_late"),
         (F.col("prediction") == 1.0).alias("predicted_late"))
     return FittedModel(model=model, metric_name="auc", metric=auc, baseline=0.5, scored=scored)
@@ -180,28 +193,29 @@ def review_score_model(star) -> FittedModel:
     against always predicting the training mean, then applied to orders
     without a review.  Output rows: order_id, predicted_score (1 to 5).
     """
-    orders = _kept(order_features(star)).withColumn(
+    products = star.dim_product.select("product_sk", category().alias("category"))
+    orders = _kept(order_rows(star).join(products, "product_sk").drop("product_sk")).withColumn(
         "delay_days", F.coalesce(days_late("delivered_ts", "estimated_ts").cast("double"),
                                  F.lit(0.0))).withColumn(
         "undelivered", F.col("delivered_ts").isNull().cast("double"))
     reviewed = orders.where(F.col("review_score").isNotNull()).withColumn(
         "label", F.col("review_score").cast("double"))
     train, test = time_split(reviewed, "purchase_ts")
-    seller_mean, overall = target_mean(train, "seller_id", "label", "seller_score")
+    seller_mean, overall = target_mean(train, "seller_sk", "label", "seller_score")
     category_mean, _ = target_mean(train, "category", "label", "category_score")
 
     def prepared(df: DataFrame, own: str | None = None) -> DataFrame:
-        df = with_target_mean(df, seller_mean, overall, "seller_id", "seller_score", own)
-        return with_target_mean(df, category_mean, overall, "category", "category_score", own)
+        df = with_target_mean(df, seller_mean, overall, "seller_sk", "seller_score", own)
+        return with_features(with_target_mean(df, category_mean, overall, "category", "category_score", own))
 
     train, test = prepared(train, "label"), prepared(test)
     late = F.greatest(F.col("delay_days"), F.lit(0.0))
     extra = {"late_days": late, "late_flag": (late > 0).cast("double")}
     for name, col in extra.items():
         train, test = train.withColumn(name, col), test.withColumn(name, col)
-    train, test = _kept(train), _kept(test)
     features = ["delay_days", "late_days", "late_flag", "undelivered", "log_price", "log_freight",
                 "items", "seller_score", "category_score", "promised_days"]
+    train, test = (_kept(df.select(*features, "label")) for df in (train, test))
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01)
     model = Pipeline(stages=[assembler, lr]).fit(train)

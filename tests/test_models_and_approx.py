@@ -83,3 +83,10 @@ def test_a_training_row_does_not_enter_its_own_target_mean(spark):
     got = {(r["key"], r["label"]): round(r["mean"], 6) for r in found.collect()}
     # Overall mean 2/3 with weight 3: each mean is (the other rows' sum + 2) / (other rows + 3).
     assert got == {("a", 1.0): 0.5, ("a", 0.0): 0.75, ("b", 1.0): round(2 / 3, 6)}
+
+
+def test_rows_of_a_fit_are_stored_as_parquet(spark):
+    from marketlake.plans.models import _kept
+    kept = _kept(spark.range(10))
+    assert kept.count() == 10
+    assert kept.inputFiles()
