@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from marketlake.operators import dimensions as dims_ops
+from marketlake.operators.exceptions import without_keys
 from marketlake.operators.fact import Dimensions, fact_sales
 from marketlake.operators.quality import staging_audit, star_audit
 from marketlake.operators.staging import Staging
@@ -224,7 +225,7 @@ def delete_orders(spark: SparkSession, root: str, order_ids: DataFrame) -> DataF
     base_run = current_run(spark, root, "staging")
     before = current_tables(spark, root, "staging", base_run)
     doomed = order_ids.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    changed = {t: before[t].join(doomed, "order_id", "left_anti").select(*before[t].columns)
+    changed = {t: without_keys(before[t], "order_id", doomed)
                for t in ("orders", "order_items", "order_payments", "order_reviews")}
     entries = manifest(spark, root, "staging").where(F.col("run_id") == base_run) \
         .select("table_name", "path", "row_count").collect()
