@@ -256,3 +256,14 @@ def test_fine_sketches_rule_out_lines_that_are_half_alike(spark):
     fine = {r["line_id"]: r["fine"] for r in rows.mapInArrow(line_dedup._sign, line_dedup._SIGNATURE).collect()}
     pairs = spark.createDataFrame([(fine[0], fine[1]), (fine[0], fine[2])], "a array<long>, b array<long>")
     assert [r[0] for r in pairs.select(line_dedup._close_in_detail("a", "b")).collect()] == [True, False]
+
+
+@pytest.mark.parametrize("bits", [64, 1 << 20])
+def test_only_texts_in_doubt_are_joined_with_trusted_ids(spark, stored, monkeypatch, bits):
+    monkeypatch.setattr(line_dedup, "BITMAP_BITS", bits)
+    docs = stored([f"text {i}" for i in range(300)])
+    texts = kneser_ney.texts_of(docs, spark.range(0, 600, 7).toDF("trusted_id"))
+    assert sorted(r.text for r in texts.collect()) == sorted(f"text {i}" for i in range(0, 300, 7))
+    tree = texts._jdf.queryExecution().optimizedPlan().toString()
+    joined = tree[tree.index("= trusted_id"):]
+    assert "Filter coalesce" in joined[:joined.index("parquet")]  # the bitmaps' filter is below the join
