@@ -28,6 +28,7 @@ from pyspark.errors import AnalysisException
 from marketlake.plans.concurrent import run_together
 from marketlake.plans.warehouse import new_run_id, row_counts
 from marketlake.schemas import RAW_FILE_COLUMNS, RAW_SCHEMAS
+from marketlake.session import TABLE_CODEC
 from marketlake.sources import landed as L
 from marketlake.sources.exports import read_csv_records
 
@@ -99,7 +100,7 @@ def load_exports(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     run_id = run_id or new_run_id()
     paths = {table: f"{root}/raw/{table}/run_id={run_id}" for table in tables}
     run_together({table: (lambda t=table, df=df: df.select(*RAW_SCHEMAS[t].fieldNames()).write.mode(
-        "overwrite").parquet(paths[t])) for table, df in tables.items()})
+        "overwrite").parquet(paths[t], compression=TABLE_CODEC)) for table, df in tables.items()})
     counts = row_counts({table: spark.read.parquet(path) for table, path in paths.items()})
     rows = [(None, table, None, n, 0) for table, n in counts.items()]
     _commit(spark.createDataFrame(rows, T.StructType(LOG_SCHEMA.fields[:-1])), root, run_id)
@@ -117,7 +118,7 @@ def load_csv_exports(spark: SparkSession, paths: dict[str, str], root: str) -> D
     for table, path in paths.items():
         parsed = f"{root}/ingest/csv/run_id={run_id}/{table}"
         rows = read_csv_records(spark, path, table, corrupt="corrupt").withColumn("source", F.col("_metadata.file_path"))
-        rows.write.parquet(parsed)  # read back, because Spark can't select unparsed records alone
+        rows.write.parquet(parsed, compression=TABLE_CODEC)  # read back, because Spark can't select unparsed records alone
         fields = RAW_SCHEMAS[table].fields
         typed = [L.typed_value(F.col(field.name), field.dataType) for field in fields]
         rows = spark.read.parquet(parsed)
@@ -162,7 +163,7 @@ def ingest_landed(spark: SparkSession, landed: DataFrame, root: str, run_id: str
         files = files.join(earlier, "file_name", "left_anti")
 
     records_path = f"{root}/ingest/records/{part}"
-    L.records(files, strict_header).write.mode("overwrite").parquet(records_path)
+    L.records(files, strict_header).write.mode("overwrite").parquet(records_path, compression=TABLE_CODEC)
     recs = spark.read.parquet(records_path)
     found = {r[0] for r in landed.select("target_table").distinct().collect() if r[0] in RAW_SCHEMAS}
     typed = {table: L.typed_records(recs, table) for table in sorted(found)}
@@ -170,13 +171,13 @@ def ingest_landed(spark: SparkSession, landed: DataFrame, root: str, run_id: str
     every = [*typed.values(), unknown]
     writes = {
         table: (lambda t=table: L.good_rows(typed[t], t).write.mode("overwrite").parquet(
-            f"{root}/raw/{t}/{part}"))
+            f"{root}/raw/{t}/{part}", compression=TABLE_CODEC))
         for table in typed}
     writes["quarantine"] = lambda: reduce(DataFrame.unionByName, map(L.bad_rows, every)).write.mode(
-        "overwrite").parquet(f"{root}/quarantine/{part}")
+        "overwrite").parquet(f"{root}/quarantine/{part}", compression=TABLE_CODEC)
     writes["archive"] = lambda: files.select(
         "file_id", "file_name", "target_table", "landed_at", "content").write.mode(
-        "overwrite").parquet(f"{root}/archive/{part}")
+        "overwrite").parquet(f"{root}/archive/{part}", compression=TABLE_CODEC)
     run_together(writes)
 
     checked = reduce(DataFrame.unionByName, [df.select("file_name", "ok") for df in every])

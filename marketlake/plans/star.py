@@ -28,7 +28,7 @@ from marketlake.operators.fact import Dimensions, fact_sales
 from marketlake.operators.staging import Staging, stage_all
 from marketlake.plans.concurrent import run_together
 from marketlake.schemas import EXPORT_FILE_NAMES, PRIMARY_KEYS
-from marketlake.session import checkpoint_root
+from marketlake.session import TABLE_CODEC, checkpoint_root
 from marketlake.sources.exports import read_export, read_exports
 
 
@@ -136,9 +136,10 @@ def stage_and_store(spark: SparkSession, raw: dict[str, DataFrame], folder: str,
             if order_buckets and name in ORDER_LEVEL_TABLES:
                 table = f"marketlake_{tag}_{name}"
                 (build().write.mode("overwrite").bucketBy(order_buckets, "order_id")
-                 .sortBy("order_id").option("path", paths[name]).saveAsTable(table))
+                 .sortBy("order_id").option("path", paths[name]).option("compression", TABLE_CODEC)
+                 .saveAsTable(table))
                 return spark.table(table)
-            build().write.mode("overwrite").parquet(paths[name])
+            build().write.mode("overwrite").parquet(paths[name], compression=TABLE_CODEC)
             return spark.read.parquet(paths[name])
         return write
 
@@ -172,7 +173,7 @@ def materialize(spark: SparkSession, raw: dict[str, DataFrame], folder: str) ->
     staging, _ = stage_and_store(spark, raw, f"{folder}/staging")
 
     def stored(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        df.write.mode("overwrite").parquet(f"{folder}/{name}", compression=TABLE_CODEC)
         return spark.read.parquet(f"{folder}/{name}")
 
     dims = Dimensions(**run_together({

@@ -32,6 +32,7 @@ from pyspark.errors import AnalysisException
 from marketlake.operators import dimensions as dims_ops
 from marketlake.operators.exceptions import without_keys
 from marketlake.operators.fact import Dimensions, fact_sales
+from marketlake.operators.keys import packed_id, unpacked_id
 from marketlake.operators.quality import staging_audit, star_audit
 from marketlake.operators.staging import Staging
 from marketlake.plans.concurrent import run_together
@@ -39,6 +40,7 @@ from marketlake.plans.kpi_views import KPI_VIEW_SQL
 from marketlake.plans.reports import register_views
 from marketlake.plans.star import Star, stage_and_store
 from marketlake.schemas import RAW_FILE_COLUMNS, RAW_SCHEMAS, STAGING_TABLES, STAR_SCHEMAS
+from marketlake.session import TABLE_CODEC
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -93,7 +95,7 @@ def ensure_layout(spark: SparkSession, root: str) -> None:
 
     def create(path: str, schema: T.StructType):
         return lambda: spark.createDataFrame([], schema).write.mode("ignore").parquet(
-            f"{root}/{path}")
+            f"{root}/{path}", compression=TABLE_CODEC)
 
     run_together({path: create(path, schema) for path, schema in targets.items()})
 
@@ -137,7 +139,7 @@ def _written(spark: SparkSession, tables: dict[str, DataFrame], folder: str) ->
     paths = {}
     for name, df in tables.items():
         path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, compression=TABLE_CODEC)
         paths[name] = path
     return paths
 
@@ -268,7 +270,7 @@ def load_dimensions(spark: SparkSession, staging: Staging, root: str) -> Dimensi
     }
     def append(name: str, df: DataFrame):
         return lambda: df.select(*STAR_SCHEMAS[name].fieldNames()).write.mode("append").parquet(
-            f"{root}/mart/{name}")
+            f"{root}/mart/{name}", compression=TABLE_CODEC)
 
     run_together({name: append(name, df) for name, df in new.items()})
     return read_dimensions(spark, root)
@@ -280,7 +282,7 @@ def load_fact(spark: SparkSession, staging: Staging, dims: Dimensions, root: str
     path = f"{root}/mart/runs/{run_id}/fact_sales"
     fact = fact_sales(staging.orders, staging.order_items, staging.order_payments,
                       staging.order_reviews, dims, co_partitioned)
-    fact.write.mode("overwrite").parquet(path)
+    fact.write.mode("overwrite").parquet(path, compression=TABLE_CODEC)
     stored = spark.read.parquet(path)
     _publish(spark, root, "mart", run_id, {"fact_sales": path}, {"fact_sales": stored.count()})
     return stored
@@ -325,13 +327,19 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str,
 
 
 def fact_with_natural_keys(star: Star) -> DataFrame:
-    """The fact with natural keys in place of surrogate keys."""
-    f = star.fact
-    return (f.join(star.dim_customer.select("customer_sk", "customer_id"), "customer_sk")
-            .join(star.dim_seller.select("seller_sk", "seller_id"), "seller_sk")
-            .join(star.dim_product.select("product_sk", "product_id"), "product_sk")
-            .join(star.dim_order_status, "order_status_sk", "left")
+    """The fact with natural keys in place of surrogate keys.
+
+    Ids are packed while rows are shuffled.  Customers come last: they have the most ids, and rows
+    that hold one aren't shuffled again.
+    """
+    rows = star.fact.withColumn("order_id", packed_id("order_id"))
+    for name in ("seller", "product", "customer"):
+        members = getattr(star, f"dim_{name}").select(f"{name}_sk", packed_id(f"{name}_id"))
+        rows = rows.join(members, f"{name}_sk")
+    ids = {c: unpacked_id(c) for c in ("order_id", "seller_id", "product_id", "customer_id")}
+    return (rows.join(star.dim_order_status, "order_status_sk", "left")
             .join(star.dim_payment_type, "payment_type_sk", "left")
+            .withColumns(ids)
             .select("order_id", "order_item_id", "order_date_id", "customer_id", "seller_id",
                     "product_id", "order_status", "payment_type", "item_price", "freight_value",
                     "payment_value", "payment_installments", "review_score", "order_purchase_ts",
@@ -353,7 +361,7 @@ def compare_dimension_runs(spark: SparkSession, first: dict[str, DataFrame],
         "customer_id", F.col("customer_city").alias("customer_city_run1"),
         F.col("customer_sk").alias("sk1"))
     snapshot = f"{root}/compare/{new_run_id()}/dim_customer_run1"
-    run1.write.mode("overwrite").parquet(snapshot)
+    run1.write.mode("overwrite").parquet(snapshot, compression=TABLE_CODEC)
     run1 = spark.read.parquet(snapshot)
     refresh(spark, second, root)
     run2 = read_dimensions(spark, root).dim_customer.select(

@@ -129,3 +129,17 @@ def test_bucketed_order_tables_join_without_shuffles(spark, scratch, data_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_stored_tables_use_a_codec_that_shortens_ids(spark, scratch):
+    W.refresh(spark, golden_raw(spark), scratch)
+    star = W.read_star(spark, scratch)
+    stored = [star.fact, star.dim_customer, star.staging.orders, star.staging.order_items]
+    assert all(".zstd." in f for df in stored for f in df.inputFiles())
+
+
+def test_rows_with_natural_keys_meet_customers_last(spark, scratch):
+    W.refresh(spark, golden_raw(spark), scratch)
+    rows = W.fact_with_natural_keys(W.read_star(spark, scratch))
+    tree = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.index("(customer_sk") < tree.index("(product_sk") < tree.index("(seller_sk")
