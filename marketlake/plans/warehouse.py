@@ -367,9 +367,11 @@ def compare_dimension_runs(spark: SparkSession, first: dict[str, DataFrame],
     run2 = read_dimensions(spark, root).dim_customer.select(
         "customer_id", F.col("customer_city").alias("customer_city_run2"),
         F.col("customer_sk").alias("sk2"))
-    both = run1.join(run2, "customer_id", "full_outer")
+    short = packed_id("customer_id")
+    both = run1.withColumn("customer_id", short).join(
+        run2.withColumn("customer_id", short), "customer_id", "full_outer")
     return both.select(
-        "customer_id", "customer_city_run1", "customer_city_run2",
+        unpacked_id("customer_id"), "customer_city_run1", "customer_city_run2",
         F.when(F.col("sk1").isNull(), F.lit(None).cast("boolean"))
         .otherwise(F.col("sk1") == F.col("sk2")).alias("same_key"))
 
