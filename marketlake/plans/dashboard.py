@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.keys import packed_id
 from marketlake.plans import reports
 from marketlake.plans.star import Star
 
@@ -37,7 +38,8 @@ def endpoints(star: Star) -> dict[str, DataFrame]:
 
 def page_load(star: Star) -> DataFrame:
     """All endpoint rows of one page: endpoint, row number and the row as JSON."""
-    fact = star.fact.persist(StorageLevel.MEMORY_AND_DISK)
+    # Endpoints only count orders, so their ids may be shuffled at half their length.
+    fact = star.fact.withColumn("order_id", packed_id("order_id")).persist(StorageLevel.MEMORY_AND_DISK)
     snapshot = Star(fact=fact, dims=star.dims, staging=star.staging)
     parts = []
     for name, df in endpoints(snapshot).items():

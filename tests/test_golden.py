@@ -145,6 +145,14 @@ def test_dashboard_page_carries_every_endpoint(star):
     assert states[-1] == "Total" and len(states) == 4
 
 
+def test_dashboard_page_counts_orders_by_packed_ids(star, monkeypatch):
+    from marketlake.plans import dashboard
+    snapshots, endpoints = [], dashboard.endpoints
+    monkeypatch.setattr(dashboard, "endpoints", lambda s: snapshots.append(s) or endpoints(s))
+    dashboard.page_load(star)
+    assert dict(snapshots[0].fact.dtypes)["order_id"] == "binary"
+
+
 def test_gmv_agrees_across_reports(spark, data_dir):
     from marketlake.plans import analytics
     from marketlake.plans.star import cached_star
